@@ -1,10 +1,8 @@
 """Declared schemas of the program tables and a reader that enforces them.
 
-Every table is read with its schema declared up front, so a file whose physical
-types drift (an id stored as text, a count stored as double) is cast to the
-declared type instead of silently changing the result type of every query.
-Column pruning and filter pushdown reach the Parquet scan because the cast is a
-plain projection above it.
+Every table is read with its schema declared up front, never inferred, so result
+types cannot drift with the files. Column pruning and filter pushdown reach the
+Parquet scan directly.
 """
 
 from __future__ import annotations
@@ -12,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _D, _TS, _B, _DB, _I = (
@@ -85,23 +82,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` and conform it to its declared schema.
+    """Read table ``name`` from ``data_dir`` with its declared schema.
 
-    Columns are cast (never inferred) and selected in declared order; columns the
-    schema does not list are not read at all.
+    The schema is given to the reader, so no file footers are read to infer it and
+    only the declared columns are scanned; Parquet widens compatible physical types
+    (int to bigint, float to double) on read.
     """
-    schema = SCHEMAS[name]
-    raw = spark.read.parquet(table_path(data_dir, name))
-    present = {f.name: f.dataType for f in raw.schema.fields}
-    cols = []
-    for field in schema.fields:
-        if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif present[field.name] == field.dataType:
-            cols.append(F.col(field.name))
-        else:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 class Tables:
