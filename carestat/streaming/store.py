@@ -1,0 +1,42 @@
+"""An idempotent upsert store for streaming sinks.
+
+Each micro-batch is written as its own partition ``batch_id=<n>``, replacing any
+earlier copy of that batch. After a failure Spark replays the unfinished batch with
+the same id from its checkpoint, so a replay overwrites instead of duplicating.
+The current table is the newest row per key across batches.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from carestat.session import ensure_checkpoint_dir
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one streaming run under the session's shared checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def write_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
+    """Write one micro-batch as partition ``batch_id``, replacing an earlier attempt of it."""
+    (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id").parquet(store_path)
+    )
+
+
+def latest_by_key(spark: SparkSession, store_path: str, keys: list[str]) -> DataFrame:
+    """The newest stored row per key (highest batch id)."""
+    stored = spark.read.parquet(store_path)
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return stored.withColumn("__rn", F.row_number().over(newest)).where("__rn = 1").drop("__rn", "batch_id")
+
+
+def all_rows(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.parquet(store_path).drop("batch_id")
