@@ -331,3 +331,16 @@ t AS (
   UNION ALL SELECT b.child, b.m2, '(none)', b.s FROM b WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.child = b.child AND a.m2 = b.m2))
 SELECT m2 AS month_to, f AS from_source, tt AS to_source, count(DISTINCT child) AS children FROM t GROUP BY ALL
 """
+
+
+def approx_income_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate income quartiles of current determinations by household size.
+
+    ``percentile_approx`` keeps a bounded sketch per group (rank error at most
+    n / ``accuracy``), so a very large group costs no more memory than a small one.
+    """
+    latest = snap.latest_family_income(Tables(spark, data_dir).income_determination).where(F.col("income").isNotNull())
+    q = F.percentile_approx("income", [0.25, 0.5, 0.75], accuracy)
+    return latest.groupBy("number_of_people").agg(F.count(F.lit(1)).alias("families"), q.alias("q")).select(
+        "number_of_people", "families", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")
+    )

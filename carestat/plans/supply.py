@@ -71,3 +71,24 @@ def unmet_need_report(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
     return ops.capacity_above_expectation(imputed, "demand_filled", "supply_filled").select(
         "n_nationkey", "demand", "supply", "demand_filled", "supply_filled", "is_imputed", "expected", "delta", "cae"
     )
+
+
+# Reference SQL (DuckDB dialect).
+_AREAS = """(SELECT n.n_nationkey, coalesce(c.n, 0) AS demand, s.n AS supply FROM nation n
+  LEFT JOIN (SELECT c_nationkey, count(*) AS n FROM customer GROUP BY 1) c ON c.c_nationkey = n.n_nationkey
+  LEFT JOIN (SELECT s_nationkey, count(*) AS n FROM supplier GROUP BY 1) s ON s.s_nationkey = n.n_nationkey)"""
+IMPUTE_MEAN_SQL = f"""
+SELECT n_nationkey, demand, supply,
+  coalesce(supply, CAST(trunc((SELECT avg(supply) FROM {_AREAS})) AS BIGINT)) AS supply_filled FROM {_AREAS}
+"""
+CAPACITY_ABOVE_EXPECTATION_SQL = f"""
+WITH a AS ({IMPUTE_MEAN_SQL}),
+k AS (SELECT CASE WHEN sum(demand) <> 0 THEN sum(supply_filled) / sum(demand) END AS k FROM a),
+e AS (SELECT a.*, k.k * a.demand AS expected FROM a, k)
+SELECT n_nationkey, demand, supply, expected, supply_filled - expected AS delta,
+  CASE WHEN expected <> 0 THEN 100 * (supply_filled - expected) / expected END AS cae FROM e
+"""
+RANK_AREAS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cae ASC, n_nationkey ASC) AS INTEGER) AS rank, n_nationkey, demand, supply, cae
+FROM ({CAPACITY_ABOVE_EXPECTATION_SQL}) WHERE cae IS NOT NULL ORDER BY cae ASC, n_nationkey ASC LIMIT 10
+"""

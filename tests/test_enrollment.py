@@ -26,3 +26,22 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, duck, job, sql):
     assert_same_rows(job(spark, data_dir), duck.execute(sql))
+
+
+def test_approx_income_quantiles_rank_error(spark, data_dir, duck):
+    rows = duck.execute(plan.LATEST_FAMILY_INCOME_SQL).fetchall()
+    groups = {}
+    for r in rows:
+        if r[2] is not None:
+            groups.setdefault(r[3], []).append(r[2])
+    got = {r.number_of_people: r for r in plan.approx_income_quantiles(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    import math
+    for k, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        assert got[k].families == n
+        for q, v in ((0.25, got[k].q25), (0.5, got[k].q50), (0.75, got[k].q75)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any(abs(rk - target) <= max(0.01 * n, 0) + 1e-9 for rk in ranks)
