@@ -157,3 +157,11 @@ class LambertConic:
             phi = f"({math.pi / 2!r}D - 2D * atan({t} * power((1D - {es}) / (1D + {es}), {self.e / 2!r}D)))"
         lam = f"({theta} / {self.n!r}D + {self.lon0!r}D)"
         return f"degrees({lam})", f"degrees({phi})"
+
+
+def polygon_wkt_of_largest(geometry: str) -> Column:
+    """WKT of the largest part (by planar area) of a multi-polygon."""
+    areas = f"transform({geometry}, p -> {polygon_area_sql('p')})"
+    part = f"element_at({geometry}, CAST(array_position({areas}, array_max({areas})) AS INT))"
+    ring = "concat('(', array_join(transform(r, v -> concat_ws(' ', CAST(v.x AS STRING), CAST(v.y AS STRING))), ', '), ')')"
+    return F.expr(f"concat('POLYGON (', array_join(transform({part}, r -> {ring}), ', '), ')')")

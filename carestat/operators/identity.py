@@ -12,8 +12,8 @@ def identity_key(first: str = "firstName", middle: str = "middleName", last: str
                  birth: str = "birthdate") -> Column:
     """Lower-cased names (spaces kept) and birth date as one struct; null fields compare equal."""
     return F.struct(
-        F.lower(F.col(first)).alias("first"), F.lower(F.col(middle)).alias("middle"),
-        F.lower(F.col(last)).alias("last"), F.col(birth).alias("birth"),
+        F.lower(F.col(f"`{first}`")).alias("first"), F.lower(F.col(f"`{middle}`")).alias("middle"),
+        F.lower(F.col(f"`{last}`")).alias("last"), F.col(f"`{birth}`").alias("birth"),
     )
 
 

@@ -155,3 +155,30 @@ def projected_centroid(areas: DataFrame, projection: geo.LambertConic | None = N
         "level", "geo_id", "name", F.expr(total).alias("m"))
     lon, lat = proj.inverse_sql("(m.mx / m.a)", "(m.my / m.a)")
     return with_sum.select("level", "geo_id", "name", F.expr(lat).alias("lat"), F.expr(lon).alias("long"))
+
+
+def boundary_layer_tables(areas: DataFrame, roster: DataFrame | None = None,
+                          projection: geo.LambertConic | None = None) -> DataFrame:
+    """One geometry table row per area: ids, centroid, district legislators, largest part as WKT, SRID.
+
+    Legislators are joined for senate and house districts; other levels get nulls.
+    """
+    from carestat.operators.legislators import district_roster
+
+    cent = projected_centroid(areas, projection).select("level", "geo_id", "lat", "long")
+    largest = areas.select("level", "geo_id", geo.polygon_wkt_of_largest("geometry").alias("geometry_wkt"))
+    base = areas.drop("geometry").join(cent, ["level", "geo_id"]).join(largest, ["level", "geo_id"])
+    if roster is None:
+        return base.withColumn("legislator_name", F.lit(None).cast("string")).withColumn(
+            "legislator_party", F.lit(None).cast("string"))
+    legs = [district_roster(areas.select("level", "geo_id", "senate_district_id", "house_district_id"), roster, lv)
+            .select("level", "geo_id", "legislator_name", "legislator_party") for lv in ("senate", "house")]
+    seats = legs[0].unionByName(legs[1])
+    return base.join(seats, ["level", "geo_id"], "left")
+
+
+def write_geometry_tables(tables: DataFrame, out_dir: str) -> None:
+    """Write one geometry table per level (partition ``level``), replacing the levels written."""
+    from carestat.sources.sinks import write_partitions
+
+    write_partitions(tables, out_dir, "level")
