@@ -229,3 +229,16 @@ def weighted_threshold_ratio(values: DataFrame, limits: list[tuple[int, float, f
         F.try_divide(F.sum(w * F.lit(factor) * F.col("smi_50") / F.col("poverty_level")),
                      F.when(F.sum(w) != 0, F.sum(w))).alias("ratio")
     )
+
+
+def merge_field_batches(batches: list[DataFrame], key: str = "geo_id") -> DataFrame:
+    """Align column batches of one survey pull on the geography key (full outer by name).
+
+    Batches are stacked by name and collapsed with one grouped aggregate, which
+    is a single shuffle however many batches a pull was split into.
+    """
+    stacked = batches[0]
+    for b in batches[1:]:
+        stacked = stacked.unionByName(b, allowMissingColumns=True)
+    cols = [c for c in stacked.columns if c != key]
+    return stacked.groupBy(key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
