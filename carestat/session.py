@@ -29,16 +29,34 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cares
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only when none is set.
-
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """For local sessions: use the configured checkpoint folder, or make a scratch one when none is set."""
+    current = configured_checkpoint_dir(spark)
     if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
+        return require_checkpoint_dir(spark)
     path = tempfile.mkdtemp(prefix="carestat-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Jobs that cut lineage (iterative components, model inputs, streaming stores)
+    write there, so on a cluster it must be a folder every executor can reach; no
+    machine-local fallback is made.
+    """
+    current = configured_checkpoint_dir(spark)
+    if not current and spark.sparkContext.master.startswith("local"):
+        # A local session is its own cluster: a scratch folder on this machine is shared by all its tasks.
+        return ensure_checkpoint_dir(spark)
+    if not current:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
+    return spark.sparkContext.getCheckpointDir() or current

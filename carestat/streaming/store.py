@@ -14,12 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carestat.session import ensure_checkpoint_dir
+from carestat.session import require_checkpoint_dir
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one streaming run under the session's shared checkpoint folder."""
-    return os.path.join(ensure_checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(require_checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def write_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
