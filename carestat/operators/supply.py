@@ -120,3 +120,31 @@ def impute_gaussian(
         .withColumn(out, F.when(is_placeholder, imputed).otherwise(F.col(demand).cast("long")))
         .drop(mu, sigma)
     )
+
+
+def clean_supply_report(report: DataFrame, area: str, numeric: list[str], total_label: str = "Total") -> DataFrame:
+    """Type a supply/demand report read as text.
+
+    The totals row is dropped by its label (rows have no order in Spark), and the
+    ``numeric`` columns lose ``$`` and thousands separators and become doubles,
+    with unparsable text as null.
+    """
+    from carestat.functions.text import coerce_number
+
+    rows = report.where(F.col(area).isNotNull() & ~F.trim(F.col(area)).eqNullSafe(F.lit(total_label)))
+    return rows.select(*[coerce_number(F.col(c)).alias(c) if c in numeric else F.col(c) for c in report.columns])
+
+
+def unmet_need_by_group(report: DataFrame, area: str, pairs: list[tuple[str, str, str]], seed: int = 0) -> DataFrame:
+    """Capacity above expectation per age group of a cleaned report.
+
+    ``pairs`` lists ``(group, demand column, supply column)``. Supply is mean-filled,
+    placeholder demand imputed with the group's flag, and each group gets its own
+    ``<group>_expected``, ``<group>_delta`` and ``<group>_cae``.
+    """
+    out = report
+    for group, demand, supply in pairs:
+        out = impute_mean(out, supply)
+        out = impute_gaussian(out, demand, supply, key=area, group=group, seed=seed)
+        out = capacity_above_expectation(out, demand, supply, prefix=f"{group}_")
+    return out

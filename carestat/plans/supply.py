@@ -60,9 +60,9 @@ def impute_gaussian(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 def unmet_need_report(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Supply against demand per area, with supply mean-filled, placeholder demand imputed and CAE.
 
-    The report cleaning steps of the spreadsheet version (totals row, text counts) are
-    done by :func:`carestat.operators.supply_report.clean_supply_report` when the
-    input is a raw report; here the area table is already typed.
+    A raw spreadsheet report is first typed by
+    :func:`carestat.operators.supply.clean_supply_report`; here the area table is
+    already typed.
     """
     areas = area_supply_demand(spark, data_dir)
     filled = ops.impute_mean(areas, "supply", out="supply_filled")

@@ -46,3 +46,18 @@ def test_rank_areas_best_and_ties(spark):
     worst = [(r.rank, r.k) for r in ops.rank_areas(df, "cae", "k", n=3).collect()]
     best = [(r.rank, r.k) for r in ops.rank_areas(df, "cae", "k", n=2, worst=False).collect()]
     assert worst == [(1, 3), (2, 1), (3, 2)] and best == [(1, 1), (2, 2)]
+
+
+def test_clean_report_and_group_cae(spark):
+    # Made-up report rows as text: a totals row with quoted thousands, placeholder demand, blank supply.
+    rows = [("Andover", "10", "10", "30", "4"), ("Total", "1,468", "64", "2,000", "9"),
+            ("Bolton", "30", "10", "5", None), ("Canton", "5", "", "12", "7")]
+    cols = ["city", "demand_infant", "supply_infant", "demand_pre", "supply_pre"]
+    report = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    typed = ops.clean_supply_report(report, "city", cols[1:])
+    assert typed.count() == 3
+    out = {r.city: r for r in ops.unmet_need_by_group(
+        typed, "city", [("infant", "demand_infant", "supply_infant"), ("pre", "demand_pre", "supply_pre")]).collect()}
+    assert out["Canton"].supply_infant == 10 and out["Canton"].is_imputed_infant == 1
+    assert out["Bolton"].is_imputed_pre == 1 and out["Bolton"].supply_pre == 5
+    assert abs(sum(r.infant_delta for r in out.values())) < 1e-9
