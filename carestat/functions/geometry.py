@@ -165,3 +165,20 @@ def polygon_wkt_of_largest(geometry: str) -> Column:
     part = f"element_at({geometry}, CAST(array_position({areas}, array_max({areas})) AS INT))"
     ring = "concat('(', array_join(transform(r, v -> concat_ws(' ', CAST(v.x AS STRING), CAST(v.y AS STRING))), ', '), ')')"
     return F.expr(f"concat('POLYGON (', array_join(transform({part}, r -> {ring}), ', '), ')')")
+
+
+def edges_touch_cell(prepared: str, x0: str, y0: str, x1: str, y1: str) -> Column:
+    """True when any edge of any ring of the prepared geometry meets the closed cell [x0,x1]×[y0,y1].
+
+    A segment misses the cell when their boxes do not overlap, or when all four
+    cell corners lie strictly on one side of the segment's line.
+    """
+    corner = "((e.bx - e.ax) * ({cy} - e.ay) - (e.by - e.ay) * ({cx} - e.ax))"
+    c = [corner.format(cx=x, cy=y) for x, y in ((x0, y0), (x1, y0), (x0, y1), (x1, y1))]
+    same_side = f"(({c[0]} > 0 AND {c[1]} > 0 AND {c[2]} > 0 AND {c[3]} > 0) OR ({c[0]} < 0 AND {c[1]} < 0 AND {c[2]} < 0 AND {c[3]} < 0))"
+    overlap = (f"greatest(e.ax, e.bx) >= {x0} AND least(e.ax, e.bx) <= {x1} AND "
+               f"greatest(e.ay, e.by) >= {y0} AND least(e.ay, e.by) <= {y1}")
+    touches = f"exists(edges, e -> {overlap} AND NOT {same_side})"
+    return F.expr(
+        f"exists({prepared}, p -> exists(concat(array(p.outer), p.holes), edges -> {touches}))"
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carestat.functions import geometry as geo
 
-DEFAULT_CELL = 0.05  # grid cell size in coordinate units (degrees for SRID 4269)
+DEFAULT_CELL = 0.01  # grid cell size in coordinate units (degrees for SRID 4269)
 LEVELS = ["town", "senate", "house", "block_group"]
 UNDEFINED_AREA = "County subdivisions not defined"
 
@@ -30,30 +30,40 @@ def parse_point(location: str = "match_location"):
 
 
 def area_cells(areas: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """Areas listed under every grid cell their bounding box touches."""
-    box = areas.withColumn("bbox", geo.bbox("geometry"))
+    """Areas listed under every grid cell their bounding box touches, with the cell's status.
+
+    A cell that no edge of the area meets lies wholly inside or wholly outside it:
+    inside cells are marked ``interior`` (their points need no exact test) and
+    outside cells are dropped. Cells crossed by an edge are ``boundary`` cells.
+    This is computed once per (area, cell), on the boundary side of the join.
+    """
+    box = areas.select("level", "geo_id", geo.prepare("geometry").alias("edges"), geo.bbox("geometry").alias("bbox"))
     cx = F.sequence(F.floor(F.col("bbox.xmin") / cell), F.floor(F.col("bbox.xmax") / cell))
     cy = F.sequence(F.floor(F.col("bbox.ymin") / cell), F.floor(F.col("bbox.ymax") / cell))
-    return box.select("level", "geo_id", geo.prepare("geometry").alias("edges"), "bbox",
-                      F.explode(cx).alias("cx")).select(
-        "*", F.explode(cy).alias("cy")
-    )
+    cells = box.select("*", F.explode(cx).alias("cx")).select("*", F.explode(cy).alias("cy")).select(
+        "*", (F.col("cx") * cell).alias("x0"), ((F.col("cx") + 1) * cell).alias("x1"),
+        (F.col("cy") * cell).alias("y0"), ((F.col("cy") + 1) * cell).alias("y1"))
+    touched = cells.withColumn("boundary", geo.edges_touch_cell("edges", "x0", "y0", "x1", "y1"))
+    centre_in = geo.covers_prepared("edges", "((x0 + x1) / 2D)", "((y0 + y1) / 2D)")
+    return touched.where(F.col("boundary") | centre_in).select(
+        "level", "geo_id", F.when(F.col("boundary"), F.col("edges")).alias("edges"), "bbox", "cx", "cy", "boundary")
 
 
 def locate_points(points: DataFrame, areas: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """``(lon, lat, level, geo_id)`` for every area that covers each distinct point.
 
-    A point on a shared border is covered by every area it touches, so it can get
-    several rows for one level.
+    A point in an interior cell of an area is inside it; a point in a boundary cell
+    gets the exact test. A point on a shared border is covered by every area it
+    touches, so it can get several rows for one level.
     """
     pts = points.select("lon", "lat").where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).distinct()
     pts = pts.withColumn("cx", F.floor(F.col("lon") / cell)).withColumn("cy", F.floor(F.col("lat") / cell))
-    cand = pts.join(area_cells(areas, cell), ["cx", "cy"]).where(
+    cand = pts.join(area_cells(areas, cell), ["cx", "cy"])
+    inside = ~F.col("boundary") | (
         (F.col("lon") >= F.col("bbox.xmin")) & (F.col("lon") <= F.col("bbox.xmax"))
         & (F.col("lat") >= F.col("bbox.ymin")) & (F.col("lat") <= F.col("bbox.ymax"))
-    )
-    return cand.where(geo.covers_prepared("edges", "lon", "lat")).select(
-        "lon", "lat", "level", "geo_id")
+        & geo.covers_prepared("edges", "lon", "lat"))
+    return cand.where(inside).select("lon", "lat", "level", "geo_id")
 
 
 def active_children(child_record: DataFrame, household: DataFrame) -> DataFrame:
@@ -77,11 +87,11 @@ def assign_areas(responses: DataFrame, children: DataFrame, areas: DataFrame, ce
     For ``No_Match`` answers the town comes from the family's town name instead,
     never from the undefined area.
     """
-    answers = responses.distinct().join(children.select("child_id", "town"), "child_id", "left_semi")
+    answers = responses.distinct().select("child_id", "range_match_indicator", *parse_point())
     answers = answers.join(children.select("child_id", F.col("town").alias("family_town")), "child_id")
-    answers = answers.select("child_id", "range_match_indicator", "family_town", *parse_point())
-    # One pass over the matches: per distinct point, the set of covering areas of each level.
-    found = locate_points(answers, areas, cell).groupBy("lon", "lat").agg(
+    # Points are located straight from the stored answers, so the answer-side joins run once.
+    points = responses.select(*parse_point())
+    found = locate_points(points, areas, cell).groupBy("lon", "lat").agg(
         *[F.collect_set(F.when(F.col("level") == lv, F.col("geo_id"))).alias(lv) for lv in LEVELS]
     )
     out = answers.join(found, ["lon", "lat"], "left")
