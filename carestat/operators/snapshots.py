@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestat.operators.stats import broadcast_if_small
 from carestat.sources.tables import Tables
 
 SNAPSHOT_COLUMNS = [
@@ -169,6 +170,8 @@ def snapshot(
     )
     # Household and income are both keyed by family: joined first, they share one partitioning.
     family = family.join(income, "family_id", "left")
+    # Sites with their organization form a dimension far smaller than the spells; broadcasting it
+    # (size checked) keeps a very large site from gathering its rows in one shuffle partition.
     site = t.care_site.select(
         F.col("id").alias("site_id"), F.col("organizationId").alias("organization_id"),
         F.col("siteName").alias("site_name"), F.col("facilityCode").alias("facility_code"),
@@ -178,6 +181,7 @@ def snapshot(
         t.provider_org.select(F.col("id").alias("organization_id"), F.col("providerName").alias("organization_name")),
         "organization_id",
     )
+    site = broadcast_if_small(site)
     base = (
         windows.join(enr, "enrollmentId")
         .join(child, "source_child_id")
