@@ -344,3 +344,40 @@ def approx_income_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     return latest.groupBy("number_of_people").agg(F.count(F.lit(1)).alias("families"), q.alias("q")).select(
         "number_of_people", "families", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")
     )
+
+
+def income_eligibility_by_month(spark: SparkSession, data_dir: str, start: str = BACKFILL_START,
+                                end: str = BACKFILL_END, limits=None) -> DataFrame:
+    """Per month and funding source: funded children with a known income and family size, and how
+    many of them are below 75% of state median income and below 200% of the poverty level.
+
+    Snapshot rows are joined to the income-limit table (one row per family size,
+    broadcast) and counted with distinct children per group.
+    """
+    rows = enrollment_snapshot_backfill(spark, data_dir, start, end).select(
+        "reporting_period", "funding_source", "source_child_id", "family_size", "family_income")
+    lim = F.broadcast(income_limits(spark, limits))
+    joined = rows.join(lim, "family_size", "left")
+    known = F.col("family_income").isNotNull() & F.col("state_median_income_75_pct").isNotNull()
+    return joined.groupBy("reporting_period", "funding_source").agg(
+        F.count_distinct("source_child_id").alias("children"),
+        F.count_distinct(F.when(known, F.col("source_child_id"))).alias("with_income"),
+        F.count_distinct(F.when(known & (F.col("family_income") < F.col("state_median_income_75_pct")),
+                                F.col("source_child_id"))).alias("below_smi_75"),
+        F.count_distinct(F.when(known & (F.col("family_income") < F.col("federal_poverty_level_200_pct")),
+                                F.col("source_child_id"))).alias("below_fpl_200"),
+    )
+
+
+INCOME_ELIGIBILITY_BY_MONTH_SQL = (
+    "WITH lim(family_size, state_median_income_75_pct, federal_poverty_level_200_pct, state_median_income, "
+    "federal_poverty_level) AS (VALUES " + ", ".join(str(tuple(r)) for r in INCOME_LIMITS)
+    + f"), s AS ({ENROLLMENT_SNAPSHOT_BACKFILL_SQL}) "
+    "SELECT s.reporting_period, s.funding_source, count(DISTINCT s.source_child_id) AS children, "
+    "count(DISTINCT s.source_child_id) FILTER (WHERE s.family_income IS NOT NULL AND lim.family_size IS NOT NULL) AS with_income, "
+    "count(DISTINCT s.source_child_id) FILTER (WHERE s.family_income IS NOT NULL AND lim.family_size IS NOT NULL "
+    "AND s.family_income < lim.state_median_income_75_pct) AS below_smi_75, "
+    "count(DISTINCT s.source_child_id) FILTER (WHERE s.family_income IS NOT NULL AND lim.family_size IS NOT NULL "
+    "AND s.family_income < lim.federal_poverty_level_200_pct) AS below_fpl_200 "
+    "FROM s LEFT JOIN lim ON lim.family_size = s.family_size GROUP BY ALL"
+)

@@ -146,3 +146,20 @@ WITH r AS (SELECT child_id, count(*) AS attempts,
 SELECT a.child_id, coalesce(r.attempts, 0) AS attempts FROM {_ACTIVE} a LEFT JOIN r USING (child_id)
 WHERE NOT coalesce(r.usable, false)
 """
+
+
+def enrollment_by_town_age_month(spark: SparkSession, data_dir: str, start: str = BACKFILL_START,
+                                 end: str = BACKFILL_END) -> DataFrame:
+    """Funded children per month, town of residence and funding-space age group.
+
+    The database counterpart of the published monthly report's fact table: the
+    snapshot supplies month, child and age group, the geocoded homes the town
+    (null when unknown); a child with several towns counts in each.
+    """
+    snap = enrollment_snapshot_backfill(spark, data_dir, start, end).select(
+        "reporting_period", F.col("source_child_id").alias("child_id"),
+        F.col("funding_space_age_group").alias("age_group")).distinct()
+    towns = geocode_people(spark, data_dir).where(F.col("town_geo_id").isNotNull()).select(
+        "child_id", "town_geo_id").distinct()
+    return snap.join(towns, "child_id", "left").groupBy("reporting_period", "town_geo_id", "age_group").agg(
+        F.count_distinct("child_id").alias("children"))

@@ -45,3 +45,7 @@ def test_approx_income_quantiles_rank_error(spark, data_dir, duck):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(rk - target) <= max(0.01 * n, 0) + 1e-9 for rk in ranks)
+
+
+def test_income_eligibility_by_month(spark, data_dir, duck):
+    assert_same_rows(plan.income_eligibility_by_month(spark, data_dir), duck.execute(plan.INCOME_ELIGIBILITY_BY_MONTH_SQL))

@@ -139,3 +139,13 @@ def test_centroid_of_square_with_hole(spark):
     got = {r.geo_id: (r.lat, r.long) for r in spatial.projected_centroid(areas).collect()}
     assert abs(got["A"][0] - 41.05) < 1e-3 and abs(got["A"][1] + 71.95) < 1e-3
     assert got["B"][0] > got["A"][0] and got["B"][1] > got["A"][1]
+
+
+def test_town_age_counts_add_up_to_town_counts(spark, data_dir):
+    by_age = plan.enrollment_by_town_age_month(spark, data_dir)
+    towns = {(r.reporting_period, r.town_geo_id): r.children for r in plan.children_per_town_month(spark, data_dir).collect()}
+    sums = {}
+    for r in by_age.collect():
+        sums[(r.reporting_period, r.town_geo_id)] = sums.get((r.reporting_period, r.town_geo_id), 0) + r.children
+    assert set(sums) == set(towns)
+    assert all(sums[k] >= towns[k] for k in towns)
