@@ -79,3 +79,22 @@ def test_merge_field_batches_and_rebase_year(spark):
     assert got == {"g1": (1.0, 5.0), "g2": (2.0, None), "g3": (None, 6.0)}
     years = spark.createDataFrame([(1990,), (0,), (None,), (2001,)], "y int")
     assert [r.y for r in rebase_year(years, "y").collect()] == [0, 0, 0, 11]
+
+
+def test_geojson_layer_polygon_and_multipolygon(spark, tmp_path):
+    from carestat.sources.boundaries import read_geojson_layer
+
+    # Made-up layer: one polygon with a hole and one two-part multipolygon.
+    fc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"GEOID": "0900100001", "NAME": "A", "COUNTYFP": "001", "COUSUBFP": "00001"},
+         "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [2, 0], [2, 2], [0, 0]], [[0.5, 0.2], [1, 0.2], [1, 0.4], [0.5, 0.2]]]}},
+        {"type": "Feature", "properties": {"GEOID": "0900100002", "NAME": "B"},
+         "geometry": {"type": "MultiPolygon", "coordinates": [[[[5, 5], [6, 5], [6, 6], [5, 5]]], [[[8, 8], [9, 8], [9, 9], [8, 8]]]]}},
+    ]}
+    p = tmp_path / "towns.geojson"
+    p.write_text(json.dumps(fc))
+    rows = {r.geo_id: r for r in read_geojson_layer(spark, str(p), "town").collect()}
+    assert [len(part) for part in rows["0900100001"].geometry] == [2]
+    assert len(rows["0900100002"].geometry) == 2 and rows["0900100002"].county_id is None
+    assert rows["0900100001"].geometry[0][1][0].asDict() == {"x": 0.5, "y": 0.2}
+    assert rows["0900100001"].srid == 4269 and rows["0900100001"].level == "town"
