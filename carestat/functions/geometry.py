@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 BOUNDARY_EPS = 1e-9
 
 
-def _sql(c: Column | str) -> str:
-    return c if isinstance(c, str) else None
-
-
 def ring_signed_area_sql(ring: str) -> str:
     """Shoelace signed area of a closed ring (positive when counter-clockwise)."""
     return (f"(aggregate(sequence(0, greatest(size({ring}) - 2, 0)), 0D, "
@@ -32,8 +28,9 @@ def polygon_area_sql(poly: str) -> str:
             f"0D, (acc, r) -> acc + abs({ring_signed_area_sql('r')})))")
 
 
-def polygon_area(polygon: Column | str) -> Column:
-    return F.expr(polygon_area_sql(polygon if isinstance(polygon, str) else "polygon"))
+def polygon_area(polygon: str) -> Column:
+    """Planar area of the polygon column named ``polygon``."""
+    return F.expr(polygon_area_sql(polygon))
 
 
 def largest_part(geometry: str) -> Column:

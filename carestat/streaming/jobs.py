@@ -8,7 +8,6 @@ so a restart from the checkpoint neither loses nor double-counts rows.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +21,16 @@ SNAPSHOT_STREAM_COLUMNS = ["funding_id", "enrollment_id", "source_child_id", "si
                            "reporting_period", "enrollment_entry", "enrollment_exit"]
 
 
-def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` under ``source``.
+def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int = 1,
+                  table_file: bool = False) -> DataFrame:
+    """Stream the Parquet files of ``table`` under the folder ``source``.
 
-    ``source`` is either a folder of arriving files of that table, or a folder
-    holding ``<table>.parquet``.
+    With ``table_file`` the folder holds ``<table>.parquet`` next to other tables and
+    only that file is read; otherwise every file in the folder is an arriving part.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    single = os.path.join(source, f"{table}.parquet")
-    if os.path.isfile(single):
-        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source)
+    if table_file:
+        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     return reader.parquet(source)
 
 
@@ -60,9 +59,9 @@ def site_counts_stream(enrollment_stream: DataFrame) -> DataFrame:
 
 
 def start_site_counts(spark: SparkSession, source: str, store_path: str, checkpoint: str,
-                      files_per_batch: int = 1, available_now: bool = True):
+                      files_per_batch: int = 1, available_now: bool = True, table_file: bool = False):
     """Start the per-site count stream; updated (site, child) rows are upserted into ``store_path``."""
-    counts = site_counts_stream(read_arrivals(spark, source, "enrollment", files_per_batch))
+    counts = site_counts_stream(read_arrivals(spark, source, "enrollment", files_per_batch, table_file))
     builder = counts.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: store.write_batch(batch, batch_id, store_path))
     return _run(builder, checkpoint, available_now)
@@ -80,8 +79,8 @@ def site_counts_result(spark: SparkSession, store_path: str) -> DataFrame:
 def streaming_site_enrollment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-site count stream over the enrollment table and return its final counts."""
     run = store.run_folder(spark, "site-counts")
-    out, ckpt = os.path.join(run, "store"), os.path.join(run, "checkpoint")
-    start_site_counts(spark, data_dir, out, ckpt)
+    out, ckpt = f"{run}/store", f"{run}/checkpoint"
+    start_site_counts(spark, data_dir, out, ckpt, table_file=True)
     return site_counts_result(spark, out)
 
 
@@ -89,7 +88,8 @@ def streaming_site_enrollment_counts(spark: SparkSession, data_dir: str) -> Data
 
 
 def start_snapshot_refresh(spark: SparkSession, data_dir: str, source: str, store_path: str, checkpoint: str,
-                           month: str, files_per_batch: int = 1, available_now: bool = True):
+                           month: str, files_per_batch: int = 1, available_now: bool = True,
+                           table_file: bool = False):
     """Stream enrollment rows against the static tables and upsert the month's snapshot rows by funding.
 
     The stream is joined to the static funding, child, family, site and income
@@ -97,7 +97,7 @@ def start_snapshot_refresh(spark: SparkSession, data_dir: str, source: str, stor
     as soon as they arrive.
     """
     t = Tables(spark, data_dir)
-    arrivals = read_arrivals(spark, source, "enrollment", files_per_batch)
+    arrivals = read_arrivals(spark, source, "enrollment", files_per_batch, table_file)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = snap.snapshot(t, month, month, enrollment=snap.not_deleted(batch)).select(*SNAPSHOT_STREAM_COLUMNS)
@@ -109,23 +109,17 @@ def start_snapshot_refresh(spark: SparkSession, data_dir: str, source: str, stor
 def streaming_snapshot_refresh(spark: SparkSession, data_dir: str, month: str = "2021-03-01") -> DataFrame:
     """Run the snapshot refresh over the enrollment table; return the current rows by funding."""
     run = store.run_folder(spark, "snapshot-refresh")
-    out, ckpt = os.path.join(run, "store"), os.path.join(run, "checkpoint")
-    start_snapshot_refresh(spark, data_dir, data_dir, out, ckpt, month)
-    empty = spark.createDataFrame([], snap_schema(spark, data_dir, month))
-    if not os.path.exists(out):
-        return empty
+    out, ckpt = f"{run}/store", f"{run}/checkpoint"
+    start_snapshot_refresh(spark, data_dir, data_dir, out, ckpt, month, table_file=True)
     return store.latest_by_key(spark, out, ["funding_id"]).select(*SNAPSHOT_STREAM_COLUMNS)
 
 
-def snap_schema(spark: SparkSession, data_dir: str, month: str):
-    return snap.snapshot(Tables(spark, data_dir), month, month).select(*SNAPSHOT_STREAM_COLUMNS).schema
-
-
 # --- geocode answer batches -------------------------------------------------------
 
 
 def start_geocode_assignment(spark: SparkSession, data_dir: str, source: str, store_path: str, checkpoint: str,
-                             files_per_batch: int = 1, available_now: bool = True, cell: float = spatial.DEFAULT_CELL):
+                             files_per_batch: int = 1, available_now: bool = True, cell: float = spatial.DEFAULT_CELL,
+                             table_file: bool = False):
     """Assign areas to each arriving batch of geocoder answers.
 
     A child's area rows depend only on its own answers, so each batch's rows are
@@ -135,7 +129,7 @@ def start_geocode_assignment(spark: SparkSession, data_dir: str, source: str, st
     t = Tables(spark, data_dir)
     children = spatial.active_children(t.child_record, t.household)
     areas = t.area_boundary
-    arrivals = read_arrivals(spark, source, "geocode_response", files_per_batch)
+    arrivals = read_arrivals(spark, source, "geocode_response", files_per_batch, table_file)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(spatial.assign_areas(batch, children, areas, cell), batch_id, store_path)
@@ -146,6 +140,6 @@ def start_geocode_assignment(spark: SparkSession, data_dir: str, source: str, st
 def streaming_geocode_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the answer stream over the stored answers; return the distinct area rows."""
     run = store.run_folder(spark, "geocode-assignment")
-    out, ckpt = os.path.join(run, "store"), os.path.join(run, "checkpoint")
-    start_geocode_assignment(spark, data_dir, data_dir, out, ckpt)
+    out, ckpt = f"{run}/store", f"{run}/checkpoint"
+    start_geocode_assignment(spark, data_dir, data_dir, out, ckpt, table_file=True)
     return store.all_rows(spark, out).distinct()

@@ -8,7 +8,6 @@ The current table is the newest row per key across batches.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,12 +17,16 @@ from carestat.session import require_checkpoint_dir
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one streaming run under the session's shared checkpoint folder."""
-    return os.path.join(require_checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new folder for one streaming run under the session's shared checkpoint folder (a URI)."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def write_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
-    """Write one micro-batch as partition ``batch_id``, replacing an earlier attempt of it."""
+    """Write one micro-batch as partition ``batch_id``, replacing an earlier attempt of it.
+
+    An empty batch still writes its (empty) partition, so the store exists once any
+    batch has run.
+    """
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
