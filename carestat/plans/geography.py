@@ -48,10 +48,13 @@ def run_geocode_batches(spark: SparkSession, data_dir: str, out_dir: str,
     rows as written (read back from the files).
     """
     rows = geocode_batches(spark, data_dir)
-    rows.write.mode("overwrite").option("maxRecordsPerFile", max_rows).option("header", "false").csv(out_dir)
+    keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    (rows.write.mode("overwrite").option("maxRecordsPerFile", max_rows).option("header", "false")
+     .options(**keep_spaces).csv(out_dir))
     schema = "child_id string, address string, city string, state string, zip_code string, extra string"
     back = (
-        spark.read.schema(schema).option("header", "false").option("multiLine", "true").csv(out_dir)
+        spark.read.schema(schema).option("header", "false").option("multiLine", "true").options(**keep_spaces)
+        .csv(out_dir)
         .withColumn("file", F.input_file_name())
     )
     bad = back.groupBy("file").agg(

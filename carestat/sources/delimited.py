@@ -17,7 +17,8 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | str, s
     """
     return (
         spark.read.schema(schema).option("header", str(header).lower()).option("sep", sep)
-        .option("multiLine", str(multiline).lower()).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
+        .option("multiLine", str(multiline).lower()).option("escape", '"').option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
     )
 
 
@@ -66,4 +67,5 @@ def write_jdbc(df: DataFrame, schema: T.StructType, url: str, table: str, column
 
 def write_batches(df: DataFrame, path: str, max_rows: int, header: bool = False) -> None:
     """Write CSV files of at most ``max_rows`` rows each."""
-    df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).option("header", str(header).lower()).csv(path)
+    (df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).option("header", str(header).lower())
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

@@ -25,5 +25,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
     """Replace the table at ``path`` with ``df`` (CSV gets a header row)."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", str(header).lower())
+        writer = (writer.option("header", str(header).lower()).option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     writer.save(path)
