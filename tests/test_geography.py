@@ -149,3 +149,22 @@ def test_town_age_counts_add_up_to_town_counts(spark, data_dir):
         sums[(r.reporting_period, r.town_geo_id)] = sums.get((r.reporting_period, r.town_geo_id), 0) + r.children
     assert set(sums) == set(towns)
     assert all(sums[k] >= towns[k] for k in towns)
+
+
+def test_upsert_answers_newest_wins(spark):
+    # Made-up stored and new geocoder answers.
+    cols = "child_id string, input_address string, range_match_indicator string, match_location string"
+    stored = spark.createDataFrame([("a", "1 X", "No_Match", None), ("a", "1 X", "No_Match", None),
+                                    ("b", "2 Y", "Match", "-79.1,33.2")], cols)
+    new = spark.createDataFrame([("a", "1 X", "Match", "-79.0,33.3")], cols)
+    got = sorted(tuple(r) for r in plan.upsert_geocode_answers(stored, new).collect())
+    assert got == [("a", "1 X", "Match", "-79.0,33.3"), ("b", "2 Y", "Match", "-79.1,33.2")]
+
+
+def test_approximate_children_close_to_exact(spark, data_dir):
+    exact = {(r.reporting_period, r.town_geo_id): r.children for r in plan.children_per_town_month(spark, data_dir).collect()}
+    approx = {(r.reporting_period, r.town_geo_id): r.children_approx
+              for r in plan.approx_children_by_town_month(spark, data_dir).collect()}
+    assert set(approx) == set(exact)
+    close = sum(1 for k, v in exact.items() if (v <= 100 and approx[k] == v) or (v > 100 and abs(approx[k] - v) <= 0.05 * v))
+    assert close >= 0.95 * len(exact)
