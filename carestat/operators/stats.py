@@ -1,8 +1,10 @@
 """Attach global statistics to every row without an unpartitioned window.
 
 A global aggregate is exactly one row, so broadcasting it is bounded no matter how
-large the input grows. It is joined back on a constant key, which keeps the plan a
-broadcast hash join with the statistics computed by a partial (map-side) aggregate.
+large the input grows. The statistics come from a partial (map-side) aggregate and
+are joined back on a constant key; Catalyst plans that as a broadcast nested-loop
+join against the single row, which is linear in the input and keeps every task
+working on its own partition.
 """
 
 from __future__ import annotations
