@@ -16,7 +16,8 @@ from carestat.operators.ranking import dense_rank
 from carestat.operators.legislators import attach_legislators
 
 FACILITY_CODE = "Facility Code"
-# Sheet row marking site metadata rather than a child (region column value).
+# Roster column holding the region, and its value on rows that describe a site rather than a child.
+REGION_COLUMN = "C4K Region"
 SITE_DETAILS_REGION = "x_ECE Site Details"
 
 # Roster columns holding personal data.
@@ -135,7 +136,7 @@ def student_roster(sheet: DataFrame, limits: DataFrame, legislators: DataFrame |
           .withColumn("is_duplicate", F.col("__copies") > 1).drop("__key", "__copies"))
     df = df.drop(*[c for c in ROSTER_PII_COLUMNS + ROSTER_PROGRAM_COLUMNS if c in df.columns])
     df = normalize_headers(df, ROSTER_RENAMES)
-    df = df.where(~F.col("C4K Region").eqNullSafe(F.lit(SITE_DETAILS_REGION)))
+    df = df.where(~F.col(f"`{REGION_COLUMN}`").eqNullSafe(F.lit(SITE_DETAILS_REGION)))
     for col in ["Race for Reporting", "Ethnicity", "Town - Family", "Town - Site"]:
         if col in df.columns:
             df = df.withColumn(col, text.clean_label(F.col(f"`{col}`")))

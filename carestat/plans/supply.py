@@ -1,4 +1,4 @@
-"""Supply-gap jobs over an area table built from the driver-independent star schema.
+"""Supply-gap jobs over an area table built from the customer and supplier tables.
 
 The area table has one row per nation: demand is its number of customers and supply
 its number of suppliers (null when it has none). Both counts are partial
