@@ -1,4 +1,4 @@
-"""Spreadsheet report jobs: report links from stored pages."""
+"""Spreadsheet report jobs: report links from stored pages and the long enrollment history table."""
 
 from __future__ import annotations
 
@@ -25,3 +25,22 @@ SELECT page_id, href, regexp_extract(href, '[^/]*$') AS name FROM h
 WHERE (href LIKE '%files%' OR href LIKE '%uploads%') AND href LIKE '%.xlsx'
   AND href NOT LIKE '%2015%' AND href NOT LIKE '%Counts-by-Town%'
 """
+
+
+def run_enrollment_history(spark: SparkSession, workbook_folder: str, out_path: str,
+                           old_layout_years=None) -> DataFrame:
+    """Decode every report workbook in ``workbook_folder`` and write the long fact table.
+
+    The cell table feeds several joins (periods, headers, town rows, counts), so it is
+    decoded once and checkpointed to the session's checkpoint folder first.
+    """
+    from carestat.operators.reports import OLD_LAYOUT_YEARS, enrollment_history
+    from carestat.session import require_checkpoint_dir
+    from carestat.sources.sinks import write_table
+    from carestat.sources.workbooks import read_workbooks
+
+    require_checkpoint_dir(spark)
+    cells = read_workbooks(spark, workbook_folder).checkpoint()
+    facts = enrollment_history(cells, old_layout_years=list(old_layout_years or OLD_LAYOUT_YEARS))
+    write_table(facts, out_path)
+    return spark.read.parquet(out_path)

@@ -51,3 +51,14 @@ def test_history_from_cell_rows(spark):
     assert got == {("Feb-2016-x.xlsx", "2016", "Feb"), ("r.xlsx", "2019", "Mar")}
     rows = reports.enrollment_history(cells).where("age = 'Infant/Toddler'").collect()
     assert len(rows) == 8 + 2
+
+
+def test_history_job_writes_the_fact_table(spark, tmp_path):
+    from carestat.plans.reports import run_enrollment_history
+
+    books = tmp_path / "books"
+    books.mkdir()
+    workbooks.write_xlsx(str(books / "January-2017-report.xlsx"), [[["summary"]], OLD_SHEET, OLD_SHEET, OLD_SHEET])
+    workbooks.write_xlsx(str(books / "monthly-report-7.xlsx"), [NEW_SUMMARY, NEW_SHEET, NEW_SHEET, NEW_SHEET])
+    written = run_enrollment_history(spark, str(books), str(tmp_path / "history"))
+    assert sorted(tuple(r) for r in written.collect()) == _expected()
