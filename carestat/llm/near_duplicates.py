@@ -156,6 +156,89 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, how: NearDuplicates) -> DataFr
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+class _Block:
+    """Some documents' shingle sets, indexed so that another set meets all of them at once."""
+
+    def __init__(self, how: NearDuplicates):
+        self.how, self.ids, self.parts, self.sets = how, [], [], []
+        self.joined: set[tuple[int, int]] = set()
+
+    def add(self, doc_id: int, part: int, shingles: np.ndarray) -> None:
+        self.ids.append(doc_id)
+        self.parts.append(part)
+        self.sets.append(shingles)
+
+    def close(self) -> None:
+        self.sizes = np.array([len(s) for s in self.sets])
+        owners = np.repeat(np.arange(len(self.sets)), self.sizes)
+        flat = np.concatenate(self.sets)
+        order = np.argsort(flat, kind="stable")
+        self.keys, self.owners = flat[order], owners[order]
+        self.signatures = np.stack([_signature(s, self.how.size) for s in self.sets])
+        self.part_of = np.array(self.parts)
+
+    def links(self, doc_id: int, part: int, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links to documents of other parts, one for each pair of parts not joined before."""
+        signature, matches, done = _signature(shingles, self.how.size), 0, 0
+        left = np.flatnonzero(self.part_of != part)
+        for n, least in self.how.least_matches():
+            matches = matches + (self.signatures[left, done:n] == signature[done:n]).sum(axis=1)
+            left, matches, done = left[matches >= least], matches[matches >= least], n
+        left = [i for i in left if (self.parts[i], part) not in self.joined]
+        if not left:
+            return
+        low, high = (np.searchsorted(self.keys, shingles, side) for side in ("left", "right"))
+        n = high - low
+        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+        both = np.bincount(self.owners[at], minlength=len(self.sets))
+        for i in left:
+            near = 100 * both[i] >= self.how.percent * (self.sizes[i] + len(shingles) - both[i])
+            if near and (self.parts[i], part) not in self.joined:
+                self.joined |= {(self.parts[i], part), (part, self.parts[i])}
+                yield self.ids[i], doc_id
+
+
+def _links_across(members: DataFrame, docs: DataFrame, how: NearDuplicates, block: int = 256, slice_: int = 20_000) -> DataFrame:
+    """Links between the parts into which the members of a group (``a, doc_id, part``) still fall.
+
+    Members outside the group's largest part form blocks that all members pass by,
+    in slices, so that no task holds more than one block or reads more than one slice.
+    """
+    sizes = members.groupBy("a", "part").agg(F.count(F.lit(1)).alias("n"))
+    groups = sizes.groupBy("a").agg(F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts")).where(
+        "parts > 1"
+    ).select(
+        "a", F.col("top.part").alias("main"), F.ceil((F.col("n") - F.col("top.n")) / block).alias("blocks"), F.ceil(F.col("n") / slice_).alias("slices")
+    )
+    split = members.join(groups, "a")
+    dealt = lambda parts, salt: F.array(F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.col(parts)))
+    every = lambda parts: F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
+    rows = split.where("part != main").select("a", "doc_id", "part", dealt("blocks", 1).alias("b"), every("slices").alias("s"), F.lit(0).alias("role")).unionByName(
+        split.select("a", "doc_id", "part", every("blocks").alias("b"), dealt("slices", 2).alias("s"), F.lit(1).alias("role"))
+    )
+    rows = rows.withColumn("b", F.explode("b")).withColumn("s", F.explode("s")).join(docs.select("doc_id", "text"), "doc_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held, closed = None, _Block(how), False
+        for batch in batches:
+            keys = list(zip(*(batch.column(k).to_pylist() for k in range(6))))
+            found = []
+            for (a, b, s, role, doc_id, part), shingles in zip(keys, shingle_sets(batch.column(6), how.words)):
+                if (a, b, s) != now:
+                    now, held, closed = (a, b, s), _Block(how), False
+                if role == 0:
+                    held.add(doc_id, part, shingles)
+                elif held.ids:
+                    if not closed:
+                        held.close()
+                        closed = True
+                    found += held.links(doc_id, part, shingles)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    task = ["a", "b", "s"]
+    return rows.repartition(*task).sortWithinPartitions(*task, "role").select(*task, "role", "doc_id", "part", "text").mapInArrow(run, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -164,10 +247,11 @@ def near_duplicate_groups(docs: DataFrame, how: NearDuplicates = NearDuplicates(
     and ``kept`` marks that document.
 
     Equal shingle sets are first folded into one class each. Within a band bucket
-    every class is compared with the bucket's smallest class only; classes of a
-    bucket that this has not already joined are then compared across the parts that
-    remain, so no link between different sets is lost while large groups of copies
-    cost one comparison per member. Documents with a null or wordless text have no
+    every class is compared with the bucket's smallest class only. Members of such a
+    group that this has not joined are then compared with all others of the group
+    outside their own part, in blocks, and only links that join parts are kept. So no
+    link that would change a component is lost, while a large group of copies costs
+    about one comparison per member. Documents with a null or wordless text have no
     shingles and stay alone. ``doc_id`` identifies a document; repeated ids are
     treated as one document per id and set. Other columns are ignored.
     """
@@ -184,22 +268,11 @@ def near_duplicate_groups(docs: DataFrame, how: NearDuplicates = NearDuplicates(
     links = stored(_confirmed(_possible(spokes, leaders, how), docs, how))
     parts = stored(connected_components(links, "a", "b"))
 
-    # What is left: buckets whose members still lie in several parts.
-    placed = buckets.join(hubs.select("bucket"), "bucket").join(
-        parts.withColumnRenamed("node", "doc_id"), "doc_id", "left"
-    ).select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    sizes = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "part")).alias("top"), F.count(F.lit(1)).alias("parts")
-    ).where("parts > 1").select("bucket", F.col("top.part").alias("main"))
-    split = stored(placed.join(largest, "bucket"))
-    x = split.where("part != main").select("bucket", F.col("doc_id").alias("a"), F.col("part").alias("part_a"))
-    y = split.select("bucket", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), "main")
-    across = x.join(y, "bucket").where(
-        (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _confirmed(_possible(across.join(spokes, ["a", "b"], "left_anti"), leaders, how), docs, how)
-    groups = connected_components(links.unionByName(more), "a", "b")
+    groups = spokes.select("a", F.col("b").alias("doc_id")).unionByName(spokes.select("a", F.col("a").alias("doc_id")).distinct())
+    members = stored(groups.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "a", "doc_id", F.coalesce("component", "doc_id").alias("part")
+    ))
+    groups = connected_components(links.unionByName(_links_across(members, docs, how)), "a", "b")
 
     by_set = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id")
