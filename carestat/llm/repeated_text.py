@@ -121,17 +121,26 @@ def _longer_ranks(packed: DataFrame, length: int, width: int) -> DataFrame:
 def _settled(ranked: DataFrame) -> DataFrame:
     """``doc_id, copied, open``: runs that start earlier as a whole, and runs that a longer rank must tell apart.
 
-    Runs whose common bytes occur once are unique and drop out. If all runs with the
-    same common bytes agree in all others, every one but the first is a copy.
+    Runs whose common bytes occur once are unique and drop out. Of the others, a run
+    that equals an earlier one in all its bytes is a copy. What remains is open, unless
+    all runs with the same common bytes are equal, when the first of them is settled.
     """
     place = F.struct("doc_id", "span")
     ranks = stored(
         ranked.groupBy("core").agg(F.min("whole").alias("a"), F.max("whole").alias("b"), F.min(place).alias("head"), F.max(place).alias("tail"))
         .where("head != tail").select("core", (F.col("a") == F.col("b")).alias("alike"), "head")
     )
-    runs = ranked.join(ranks, "core").where(~F.col("alike") | (place != F.col("head")))
-    return stored(runs.groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("alike"), F.col("span"))).alias("copied"), F.collect_set(F.when(~F.col("alike"), F.col("span"))).alias("open")
+    runs = stored(
+        ranked.join(ranks, "core").where(~F.col("alike") | (place != F.col("head"))).select("doc_id", "span", "whole", "alike")
+    )
+    mixed = runs.where(~F.col("alike"))
+    firsts = mixed.groupBy("whole").agg(F.min(place).alias("head"), F.max(place).alias("tail")).where("head != tail").select("whole", "head")
+    copied = F.col("head").isNotNull() & (place != F.col("head"))
+    known = runs.where("alike").select("doc_id", "span", F.lit(True).alias("copied")).unionByName(
+        mixed.join(firsts, "whole", "left").select("doc_id", "span", copied.alias("copied"))
+    )
+    return stored(known.groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("copied"), F.col("span"))).alias("copied"), F.collect_set(F.when(~F.col("copied"), F.col("span"))).alias("open")
     ))
 
 
