@@ -15,7 +15,7 @@ from carestat.storage import stored
 
 #: Bytes of the first rank.
 GRAM = 24
-_STEP = 1 << 20
+_STEP = ta.BLOCK - 4096
 _PLACE = np.uint64((1 << 21) - 1)
 
 
@@ -40,13 +40,14 @@ def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     theirs. Stretches do not cross texts.
     """
     firsts, places, before = [], [], -1
-    ends = np.repeat(offsets[1:], np.diff(offsets))
     for low in range(0, len(data) - length + 1, _STEP):
         part = data[low : low + _STEP + length - 1]
-        at = np.arange(len(part) - GRAM + 1)
-        keys = (ta.span_hashes(part, at, at + GRAM) & ~_PLACE) | at.astype(np.uint64)
+        keys = ta.gram_hashes(part, GRAM)
+        keys &= ~_PLACE
+        keys |= np.arange(len(keys), dtype=np.uint64)
         anchor = (_sliding_least(keys, length - GRAM + 1) & _PLACE).astype(np.int64) + low
-        anchor[np.arange(low, low + len(anchor)) + length > ends[low : low + len(anchor)]] = -1
+        for end in offsets[np.searchsorted(offsets, low) : np.searchsorted(offsets, low + len(anchor) + length)]:
+            anchor[max(0, end - length + 1 - low) : max(0, end - low)] = -1  # these would cross into the next text
         new = np.flatnonzero(anchor != np.concatenate([[before], anchor[:-1]]))
         firsts.append(new + low)
         places.append(anchor[new])
@@ -98,22 +99,27 @@ def _longer_ranks(packed: DataFrame, length: int, width: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, spans, cores, wholes = [], [], [], []
             for i, text in enumerate(batch.column(1)):
                 data = _unzipped(text)
                 first, last, anchor = _unpacked(batch.column(2)[i].as_py())
                 n = last - first + 1
                 at = np.repeat(anchor, n)
-                start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
+                start = np.arange(len(at)) - np.repeat(np.cumsum(n) - n - first, n)
                 block = (at - start) // width
-                new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (block[1:] != block[:-1])])) if len(at) else at
-                low, high = start[new], start[np.append(new[1:], len(start)) - 1] if len(at) else at
-                at, block = at[new], block[new].astype(np.uint64)
-                begin = at - block.astype(np.int64) * width
+                new = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+                low, high = start[new], start[np.append(new[1:], len(start)) - 1]
+                at, block = at[new], block[new]
+                begin = at - block * width
                 order, core = np.argsort(begin, kind="stable"), np.empty(len(begin), np.uint64)
                 core[order] = ta.span_hashes(data, begin[order], begin[order] - width + 1 + length)
-                core = ta.mix(core + block)
-                whole = ta.mix(ta.span_hashes(data, low, high + length) + (at - low).astype(np.uint64))
-                yield _batch(batch.column(0).take(pa.array(np.full(len(at), i))), _spans(low, high, at), core, whole)
+                rows.append(np.full(len(at), i))
+                spans.append(_spans(low, high, at))
+                cores.append(core + block.astype(np.uint64))
+                wholes.append(ta.span_hashes(data, low, high + length) + (at - low).astype(np.uint64))
+            if rows:
+                yield _batch(batch.column(0).take(pa.array(np.concatenate(rows))), np.concatenate(spans),
+                             ta.mix(np.concatenate(cores)), ta.mix(np.concatenate(wholes)))
 
     return packed.mapInArrow(run, _RANKED)
 

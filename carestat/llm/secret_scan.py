@@ -143,7 +143,8 @@ def _thresholds(scanned: DataFrame, rules: SecretRules) -> dict[int, float]:
         random = 2 * counts[50:].sum()
         above = counts[::-1].cumsum()[::-1]
         false = np.maximum(0, above - random * (1 - np.arange(100) / 100))
-        good = np.flatnonzero((above > 0) & (false <= rules.false_share * above) & (np.arange(100) >= 1))
+        # Of few strings, an excess within two standard deviations says nothing.
+        good = np.flatnonzero((above > 0) & (false <= rules.false_share * above + 2 * np.sqrt(above)) & (np.arange(100) >= 1))
         out[size] = good[0] / 100 if len(good) else 2.0
     return out
 
@@ -176,19 +177,19 @@ def spans_text(spans: str) -> F.Column:
 
 def redacted(docs: DataFrame, rules: SecretRules = SecretRules(), mark: str = "<SECRET>") -> DataFrame:
     """``docs`` with every secret replaced by ``mark``; rows without secrets stay as they are."""
-    spans = secret_spans(docs, rules).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("_secrets"))
+    found = secret_spans(docs, rules).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("spans"))
+    text, spans = F.col("own.text"), F.col("found.spans")
 
     def step(done, x):
         late = F.greatest(x["start"], done["at"])
         return F.when(x["end"] <= done["at"], done).otherwise(F.struct(
-            F.concat(done["out"], F.substring("text", (done["at"] + 1).cast("int"), (late - done["at"]).cast("int")), F.lit(mark)).alias("out"),
+            F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), (late - done["at"]).cast("int")), F.lit(mark)).alias("out"),
             x["end"].alias("at"),
         ))
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-    clean = F.aggregate(
-        "_secrets", start, step, lambda done: F.concat(done["out"], F.substring("text", (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    )
-    return docs.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(
-        *docs.columns
+    rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
+    clean = F.when(spans.isNull(), text).otherwise(F.aggregate(spans, start, step, rest)).alias("text")
+    return docs.alias("own").join(found.alias("found"), F.col("own.doc_id") == F.col("found.doc_id"), "left").select(
+        *[clean if c == "text" else F.col(f"own.`{c}`") for c in docs.columns]
     )

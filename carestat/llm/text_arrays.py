@@ -17,7 +17,7 @@ U64 = np.uint64
 #: Words are hashed in blocks of so many bytes, which bounds the memory beyond the text itself.
 BLOCK = 1 << 20
 #: Texts are taken from a batch in groups of about so many bytes.
-GROUP = 1 << 22
+GROUP = 1 << 21
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -93,6 +93,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes at every position of at most ``BLOCK`` bytes; its high bits are the random ones."""
+    part = _SYMBOLS[data]
+    part *= _POWERS[: len(part)]
+    total = np.concatenate([np.zeros(1, U64), part])
+    np.cumsum(total, out=total)
+    grams = total[size:] - total[:-size]
+    grams *= _INVERSES[: len(grams)]
+    return grams
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive words, in order; windows may cross texts."""
     n = len(hashes) - size + 1
