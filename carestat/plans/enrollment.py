@@ -168,43 +168,47 @@ def income_thresholds(spark: SparkSession, data_dir: str, month: str = DEFAULT_M
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the
 # snapshot jobs return; the test suite compares the Spark jobs with it.
 SNAPSHOT_RANGE_SQL = """
-WITH inc AS (
-  SELECT * FROM (
-    SELECT id, familyId, income, numberOfPeople, incomeNotDisclosed,
-           row_number() OVER (PARTITION BY familyId ORDER BY determinationDate DESC NULLS LAST, id DESC) AS rn
-    FROM income_determination WHERE deletedDate IS NULL) WHERE rn = 1)
-SELECT c.id AS source_child_id, f.id AS funding_id, o.id AS organization_id, o.providerName AS organization_name,
-  s.id AS site_id, s.siteName AS site_name, s.facilityCode AS facility_code, s.region AS site_region,
-  s.titleI AS title_one, s.licenseNumber AS site_license_number, e.id AS enrollment_id,
-  inc.id AS family_determination_id, h.id AS family_id, rp.period AS reporting_period,
-  rp.periodStart AS reporting_period_start, rp.periodEnd AS reporting_period_end, c.sasid IS NOT NULL AS has_sasid,
-  fs.id AS funding_space_id, rp_first.period AS first_reporting_period, rp_last.period AS last_reporting_period,
-  CAST(inc.id AS DOUBLE) AS family_det_id, CAST(date_trunc('month', c.birthdate) AS DATE) AS birth_month,
-  coalesce(c.birthState = 'CT', false) AS is_born_in_ct, c.foster,
-  c.americanIndianOrAlaskaNative AS american_indian_or_alaska_native, c.asian,
-  c.blackOrAfricanAmerican AS black_or_african_american,
-  c.nativeHawaiianOrPacificIslander AS native_hawaiian_or_pacific_islander, c.white,
-  c.hispanicOrLatinxEthnicity AS hispanic_or_latinx_ethnicity, c.gender,
-  c.dualLanguageLearner AS dual_language_learner, c.receivesDisabilityServices AS receives_disability_services,
-  h.town AS family_town, h.state AS family_state, h.zipCode AS family_zip_code, h.homelessness AS family_homelessness,
-  fs.time AS funding_space_time, fs.ageGroup AS funding_space_age_group, fs.source AS funding_source,
-  e.ageGroup AS enrollment_age_group, e.entry AS enrollment_entry, e.exit AS enrollment_exit,
-  CASE WHEN c.foster = 'Yes' THEN 1 ELSE inc.numberOfPeople END AS family_size,
-  CASE WHEN c.foster = 'Yes' THEN 0.0 ELSE inc.income END AS family_income,
-  inc.incomeNotDisclosed AS family_income_not_disclosed
-FROM funding f
-JOIN funding_space fs ON f.fundingSpaceId = fs.id
-JOIN reporting_period rp_first ON f.firstReportingPeriodId = rp_first.id AND fs.source = rp_first.type
-JOIN reporting_period rp ON fs.source = rp.type AND rp.period BETWEEN DATE '{start}' AND DATE '{end}'
-LEFT JOIN reporting_period rp_last ON f.lastReportingPeriodId = rp_last.id AND fs.source = rp_last.type
-JOIN {enrollment} e ON e.id = f.enrollmentId AND (e.exit IS NULL OR e.exit > rp.periodStart)
-JOIN care_site s ON s.id = e.siteId
-JOIN provider_org o ON s.organizationId = o.id
-JOIN child_record c ON c.id = e.childId
-JOIN household h ON c.familyId = h.id
-LEFT JOIN inc ON inc.familyId = h.id
-WHERE rp_first.period <= rp.period AND (rp_last.period IS NULL OR rp_last.period >= rp.period)
-  AND f.deletedDate IS NULL AND c.deletedDate IS NULL AND h.deletedDate IS NULL
+WITH calendar AS (SELECT id, type AS source, period AS month, periodStart AS opens, periodEnd AS closes FROM reporting_period),
+paid AS (  -- fundings with the months they cover; a last month of another source leaves the end open
+  SELECT grant_.id AS funding_id, grant_.enrollmentId AS spell, space.id AS funding_space_id, space.source AS funding_source,
+    space.time AS funding_space_time, space.ageGroup AS funding_space_age_group, begins.month AS first_reporting_period,
+    (SELECT month FROM calendar WHERE id = grant_.lastReportingPeriodId AND source = space.source) AS last_reporting_period
+  FROM (FROM funding WHERE deletedDate IS NULL) AS grant_, funding_space AS space, calendar AS begins
+  WHERE space.id = grant_.fundingSpaceId AND begins.id = grant_.firstReportingPeriodId AND begins.source = space.source),
+newest AS (
+  SELECT familyId AS family_id, arg_max(income_determination, (coalesce(determinationDate, DATE '0001-01-01'), id)) AS found
+  FROM income_determination WHERE deletedDate IS NULL GROUP BY familyId),
+place AS (
+  SELECT care_site.id AS site_id, siteName AS site_name, facilityCode AS facility_code, region AS site_region, titleI AS title_one,
+    licenseNumber AS site_license_number, provider_org.id AS organization_id, providerName AS organization_name
+  FROM care_site, provider_org WHERE provider_org.id = organizationId),
+person AS (
+  SELECT kid.id AS source_child_id, sasid IS NOT NULL AS has_sasid, CAST(date_trunc('month', birthdate) AS DATE) AS birth_month,
+    birthState IS NOT DISTINCT FROM 'CT' AS is_born_in_ct, foster, americanIndianOrAlaskaNative AS american_indian_or_alaska_native,
+    asian, blackOrAfricanAmerican AS black_or_african_american,
+    nativeHawaiianOrPacificIslander AS native_hawaiian_or_pacific_islander, white,
+    hispanicOrLatinxEthnicity AS hispanic_or_latinx_ethnicity, gender, dualLanguageLearner AS dual_language_learner,
+    receivesDisabilityServices AS receives_disability_services, home.id AS family_id, home.town AS family_town,
+    home.state AS family_state, home.zipCode AS family_zip_code, home.homelessness AS family_homelessness
+  FROM child_record AS kid, household AS home
+  WHERE home.id = kid.familyId AND kid.deletedDate IS NULL AND home.deletedDate IS NULL)
+SELECT source_child_id, funding_id, organization_id, organization_name, site_id, site_name, facility_code, site_region, title_one,
+  site_license_number, spell AS enrollment_id, found.id AS family_determination_id, family_id, month AS reporting_period,
+  opens AS reporting_period_start, closes AS reporting_period_end, has_sasid, funding_space_id, first_reporting_period,
+  last_reporting_period, CAST(found.id AS DOUBLE) AS family_det_id, birth_month, is_born_in_ct, foster,
+  american_indian_or_alaska_native, asian, black_or_african_american, native_hawaiian_or_pacific_islander, white,
+  hispanic_or_latinx_ethnicity, gender, dual_language_learner, receives_disability_services, family_town, family_state,
+  family_zip_code, family_homelessness, funding_space_time, funding_space_age_group, funding_source,
+  stay.ageGroup AS enrollment_age_group, stay.entry AS enrollment_entry, stay.exit AS enrollment_exit,
+  if(foster = 'Yes', 1, found.numberOfPeople) AS family_size, if(foster = 'Yes', 0.0, found.income) AS family_income,
+  found.incomeNotDisclosed AS family_income_not_disclosed
+FROM paid
+JOIN calendar ON calendar.source = funding_source AND month >= first_reporting_period
+  AND month <= coalesce(last_reporting_period, month) AND month >= DATE '{start}' AND month <= DATE '{end}'
+JOIN {enrollment} AS stay ON stay.id = spell AND coalesce(stay.exit > opens, true)
+JOIN place ON site_id = stay.siteId
+JOIN person ON source_child_id = stay.childId
+LEFT JOIN newest USING (family_id)
 """
 
 LIVE_ENROLLMENT = "(SELECT * FROM enrollment WHERE deletedDate IS NULL)"
