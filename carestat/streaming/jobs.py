@@ -25,13 +25,12 @@ def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch:
                   table_file: bool = False) -> DataFrame:
     """Stream the Parquet files of ``table`` under the folder ``source``.
 
-    With ``table_file`` the folder holds ``<table>.parquet`` next to other tables and
-    only that file is read; otherwise every file in the folder is an arriving part.
+    With ``table_file`` the folder holds ``<table>.parquet``, a file or a folder of part
+    files, next to other tables and only that is read; otherwise every file in the
+    folder is an arriving part.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    if table_file:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-    return reader.parquet(source)
+    return reader.parquet(f"{source}/{table}.parquet*" if table_file else source)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):

@@ -27,11 +27,7 @@ def write_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
     An empty batch still writes its (empty) partition, so the store exists once any
     batch has run.
     """
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(store_path)
-    )
+    batch.write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
 
 
 def latest_by_key(spark: SparkSession, store_path: str, keys: list[str]) -> DataFrame:
