@@ -37,12 +37,13 @@ def area_cells(areas: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     outside cells are dropped. Cells crossed by an edge are ``boundary`` cells.
     This is computed once per (area, cell), on the boundary side of the join.
     """
+    slack = 1e-6  # an edge along a cell's side touches both cells, however their corners round
     box = areas.select("level", "geo_id", geo.prepare("geometry").alias("edges"), geo.bbox("geometry").alias("bbox"))
     cx = F.sequence(F.floor(F.col("bbox.xmin") / cell), F.floor(F.col("bbox.xmax") / cell))
     cy = F.sequence(F.floor(F.col("bbox.ymin") / cell), F.floor(F.col("bbox.ymax") / cell))
     cells = box.select("*", F.explode(cx).alias("cx")).select("*", F.explode(cy).alias("cy")).select(
-        "*", (F.col("cx") * cell).alias("x0"), ((F.col("cx") + 1) * cell).alias("x1"),
-        (F.col("cy") * cell).alias("y0"), ((F.col("cy") + 1) * cell).alias("y1"))
+        "*", ((F.col("cx") - slack) * cell).alias("x0"), ((F.col("cx") + 1 + slack) * cell).alias("x1"),
+        ((F.col("cy") - slack) * cell).alias("y0"), ((F.col("cy") + 1 + slack) * cell).alias("y1"))
     touched = cells.withColumn("boundary", geo.edges_touch_cell("edges", "x0", "y0", "x1", "y1"))
     centre_in = geo.covers_prepared("edges", "((x0 + x1) / 2D)", "((y0 + y1) / 2D)")
     return touched.where(F.col("boundary") | centre_in).select(

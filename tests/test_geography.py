@@ -168,3 +168,16 @@ def test_approximate_children_close_to_exact(spark, data_dir):
     assert set(approx) == set(exact)
     close = sum(1 for k, v in exact.items() if (v <= 100 and approx[k] == v) or (v > 100 and abs(approx[k] - v) <= 0.05 * v))
     assert close >= 0.95 * len(exact)
+
+
+def test_points_on_borders_along_grid_lines_belong_to_both_areas(spark):
+    from carestat.operators.spatial import locate_points
+
+    cuts = [0.3, 0.35, 0.41, 0.69, 0.7, 0.75]
+    square = lambda a, b: [[[(a, 0.0), (b, 0.0), (b, 0.2), (a, 0.2), (a, 0.0)]]]
+    areas = spark.createDataFrame(
+        [("town", str(k), square(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))],
+        "level string, geo_id string, geometry array<array<array<struct<x:double,y:double>>>>")
+    points = spark.createDataFrame([(x, 0.105) for x in cuts[1:-1]], "lon double, lat double")
+    found = {(r["lon"], r["geo_id"]) for r in locate_points(points, areas).collect()}
+    assert found == {(x, str(k + i)) for k, x in enumerate(cuts[1:-1]) for i in (0, 1)}
