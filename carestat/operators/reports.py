@@ -54,8 +54,8 @@ def locate_headers(cells: DataFrame) -> DataFrame:
     """Header cells of each age sheet: ``(file, sheet, col, regulation, setting)``.
 
     The upper header row is the first row whose first cell is a header marker; the
-    lower one follows it. Upper labels of merged cells carry right; a lower label
-    repeated on one sheet keeps only its first column.
+    lower one follows it. Upper labels of merged cells carry right. Settings repeat
+    between regulations; one repeated under the same regulation keeps its first column.
     """
     data = cells.where(F.col("sheet") >= 1)
     marker = data.where((F.col("col") == 0) & F.trim(F.col("value")).isin(*HEADER_MARKERS)).groupBy(
@@ -67,7 +67,7 @@ def locate_headers(cells: DataFrame) -> DataFrame:
     # A header has one row per column of one sheet: these windows see a few dozen rows each.
     w = Window.partitionBy("file", "sheet").orderBy("col").rowsBetween(Window.unboundedPreceding, 0)
     carried = cols.withColumn("regulation", F.last("upper", ignorenulls=True).over(w)).where(F.col("lower").isNotNull())
-    first = Window.partitionBy("file", "sheet", "lower").orderBy("col")
+    first = Window.partitionBy("file", "sheet", "regulation", "lower").orderBy("col")
     kept = carried.withColumn("n", F.row_number().over(first)).where("n = 1")
     top_row = marker.select("file", "sheet", "top")
     return kept.drop("top").join(top_row, ["file", "sheet"]).select(
