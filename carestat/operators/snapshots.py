@@ -19,7 +19,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestat.operators.stats import broadcast_if_small
 from carestat.sources.tables import Tables
 
 SNAPSHOT_COLUMNS = [
@@ -181,7 +180,6 @@ def snapshot(
         t.provider_org.select(F.col("id").alias("organization_id"), F.col("providerName").alias("organization_name")),
         "organization_id",
     )
-    site = broadcast_if_small(site)
     base = (
         windows.join(enr, "enrollmentId")
         .join(child, "source_child_id")

@@ -19,16 +19,3 @@ def with_global_stats(df: DataFrame, *aggs: Column) -> DataFrame:
     """Return ``df`` with the named one-row aggregates ``aggs`` added as columns."""
     stats = df.agg(*aggs).withColumn(_KEY, F.lit(0))
     return df.withColumn(_KEY, F.lit(0)).join(F.broadcast(stats), _KEY, "inner").drop(_KEY)
-
-
-DIMENSION_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
-    Beyond the limit the join falls back to a shuffle join, where adaptive execution
-    still splits a skewed key.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

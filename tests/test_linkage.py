@@ -140,3 +140,13 @@ def test_overlapping_spells_brute_force(spark):
     got = {(r.enrollment_id_a, r.enrollment_id_b): (r.same_child, r.same_site)
            for r in lk.overlapping_spells(df, mapping).collect()}
     assert got == {(1, 2): (True, False), (1, 3): (False, True), (2, 3): (False, False), (2, 6): (True, False)}
+
+
+def test_badly_ordered_chain_is_one_component(spark):
+    from carestat.operators.components import connected_components
+
+    # Each record links to the next; ids along the chain alternate between both ends of the range.
+    ids = [i // 2 if i % 2 else 2000 - i // 2 for i in range(1000)]
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(5000, 5001)], "src long, dst long")
+    found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert found == {**{i: min(ids) for i in ids}, 5000: 5000, 5001: 5000}
