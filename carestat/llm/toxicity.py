@@ -221,9 +221,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = T
     columns are ignored.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = stored(
-        docs.select("doc_id", "text").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rules.sample)
-    )
+    picked = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rules.sample)
+    labelled = stored(docs.select("doc_id", "text").join(picked, "doc_id"))
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     terms = learned_terms(labelled, rules) if len(counts) == 2 else []
     if not terms:
