@@ -21,3 +21,13 @@ def test_report_links_rules(spark):
                    ("/files/reports/Feb-2016.xlsx", "Feb-2016.xlsx")}
     wide = {r.href for r in pages.report_links(df, include=("other",), suffix=".xlsx", exclude=()).collect()}
     assert wide == {"/other/Mar-2017.xlsx"}
+
+
+def test_a_setting_under_two_regulations_keeps_both_columns(spark):
+    from carestat.operators.reports import locate_headers
+
+    rows = [["Service Settings", "Licensed", None, "License Exempt", None], ["Municipality", "Center", "Center", "Center", "Home"]]
+    cells = [("f", 1, r, c, v) for r, row in enumerate(rows) for c, v in enumerate(row) if v]
+    found = locate_headers(spark.createDataFrame(cells, "file string, sheet long, row long, col long, value string")).collect()
+    assert {(r["col"], r["regulation"], r["setting"]) for r in found if r["col"]} == {
+        (1, "Licensed", "Center"), (3, "License Exempt", "Center"), (4, "License Exempt", "Home")}
