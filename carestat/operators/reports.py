@@ -74,8 +74,8 @@ def locate_headers(cells: DataFrame) -> DataFrame:
         "file", "sheet", "col", "regulation", F.col("lower").alias("setting"), "top")
 
 
-def unpivot_report(cells: DataFrame, periods: DataFrame, town_rules=TOWN_ALIASES) -> DataFrame:
-    """Long rows ``(year, month, town, age, regulation, setting, enrollments)`` of every report.
+def unpivot_report(cells: DataFrame, town_rules=TOWN_ALIASES) -> DataFrame:
+    """Long rows ``(file, town, age, regulation, setting, enrollments)`` of every report.
 
     A data row is any row below the headers whose first cell is a town: rows whose
     town mentions ``Total`` or ``Note:`` are left out (totals are recomputed, notes
@@ -98,8 +98,8 @@ def unpivot_report(cells: DataFrame, periods: DataFrame, town_rules=TOWN_ALIASES
     setting = F.translate(F.col("setting"), "\n", " ")
     is_total = setting.contains("Total")
     age = F.element_at(F.create_map(*[x for k, v in AGE_BY_SHEET.items() for x in (F.lit(k), F.lit(v))]), F.col("sheet"))
-    out = filled.join(periods, "file").select(
-        "year", "month", "town", age.alias("age"),
+    out = filled.select(
+        "file", "town", age.alias("age"),
         F.when(is_total, F.lit("Total")).otherwise(F.col("regulation")).alias("regulation"),
         F.when(is_total, F.lit("Total")).otherwise(setting).alias("setting"),
         suppressed_count(F.col("value")).alias("enrollments"),
@@ -108,5 +108,7 @@ def unpivot_report(cells: DataFrame, periods: DataFrame, town_rules=TOWN_ALIASES
 
 
 def enrollment_history(cells: DataFrame, town_rules=TOWN_ALIASES, old_layout_years=OLD_LAYOUT_YEARS) -> DataFrame:
-    """All report workbooks as one long fact table."""
-    return unpivot_report(cells, report_period(cells, old_layout_years), town_rules)
+    """All report workbooks as one long fact table, each row with the year and month of its report."""
+    facts = unpivot_report(cells, town_rules)
+    return facts.join(report_period(cells, old_layout_years), "file").select(
+        "year", "month", *[c for c in facts.columns if c != "file"])

@@ -137,10 +137,10 @@ def largest_polygon(areas: DataFrame) -> DataFrame:
     )
 
 
-def projected_centroid(areas: DataFrame, projection: geo.LambertConic | None = None) -> DataFrame:
-    """Area-weighted centroid of all parts, computed in a conformal conic projection.
+def with_centroid(areas: DataFrame, projection: geo.LambertConic | None = None) -> DataFrame:
+    """Adds the area-weighted centroid of all parts, computed in a conformal conic projection.
 
-    Returns ``lat`` and ``long`` in the geographic system of the input. Every vertex is
+    ``lat`` and ``long`` are in the geographic system of the input. Every vertex is
     projected, each ring contributes its shoelace area and first moments (outer
     rings positive, holes negative, whatever their orientation), and the centroid
     of the sums is projected back.
@@ -162,30 +162,32 @@ def projected_centroid(areas: DataFrame, projection: geo.LambertConic | None = N
         f"aggregate({rings}, named_struct('a', 0D, 'mx', 0D, 'my', 0D), (acc, m) -> named_struct("
         f"'a', acc.a + {norm} * m.m.a, 'mx', acc.mx + {norm} * m.m.mx, 'my', acc.my + {norm} * m.m.my))"
     )
-    with_sum = areas.select("level", "geo_id", "name", F.expr(projected).alias("proj")).select(
-        "level", "geo_id", "name", F.expr(total).alias("m"))
     lon, lat = proj.inverse_sql("(m.mx / m.a)", "(m.my / m.a)")
-    return with_sum.select("level", "geo_id", "name", F.expr(lat).alias("lat"), F.expr(lon).alias("long"))
+    return areas.withColumn("proj", F.expr(projected)).withColumn("m", F.expr(total)).withColumns(
+        {"lat": F.expr(lat), "long": F.expr(lon)}).drop("proj", "m")
+
+
+def projected_centroid(areas: DataFrame, projection: geo.LambertConic | None = None) -> DataFrame:
+    """``lat`` and ``long`` of the projected centroid of every area."""
+    return with_centroid(areas, projection).select("level", "geo_id", "name", "lat", "long")
 
 
-def boundary_layer_tables(areas: DataFrame, roster: DataFrame | None = None,
-                          projection: geo.LambertConic | None = None) -> DataFrame:
-    """One geometry table row per area: ids, centroid, district legislators, largest part as WKT, SRID.
+def boundary_layer_tables(areas: DataFrame, roster: DataFrame, projection: geo.LambertConic | None = None) -> DataFrame:
+    """One geometry table row per area: ids, centroid, largest part as WKT, SRID and legislators.
 
-    Legislators are joined for senate and house districts; other levels get nulls.
+    ``legislators`` lists name and party of everyone who holds the district's seat, by
+    name; it is empty for vacant seats and for other levels.
     """
     from carestat.operators.legislators import district_roster
 
-    cent = projected_centroid(areas, projection).select("level", "geo_id", "lat", "long")
-    largest = areas.select("level", "geo_id", geo.polygon_wkt_of_largest("geometry").alias("geometry_wkt"))
-    base = areas.drop("geometry").join(cent, ["level", "geo_id"]).join(largest, ["level", "geo_id"])
-    if roster is None:
-        return base.withColumn("legislator_name", F.lit(None).cast("string")).withColumn(
-            "legislator_party", F.lit(None).cast("string"))
-    legs = [district_roster(areas.select("level", "geo_id", "senate_district_id", "house_district_id"), roster, lv)
-            .select("level", "geo_id", "legislator_name", "legislator_party") for lv in ("senate", "house")]
-    seats = legs[0].unionByName(legs[1])
-    return base.join(seats, ["level", "geo_id"], "left")
+    person = F.struct(F.col("legislator_name").alias("name"), F.col("legislator_party").alias("party"))
+    districts = areas.select("level", "geo_id", "state_id", "senate_district_id", "house_district_id")
+    seats = district_roster(districts, roster, "senate").unionByName(district_roster(districts, roster, "house"))
+    holders = seats.where(F.col("legislator_name").isNotNull()).groupBy("level", "geo_id").agg(
+        F.array_sort(F.collect_list(person)).alias("legislators"))
+    shapes = with_centroid(areas, projection).withColumn("geometry_wkt", geo.polygon_wkt_of_largest("geometry"))
+    return shapes.drop("geometry").join(holders, ["level", "geo_id"], "left").withColumn(
+        "legislators", F.coalesce("legislators", F.array().cast(holders.schema["legislators"].dataType)))
 
 
 def write_geometry_tables(tables: DataFrame, out_dir: str) -> None:

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 _KEY = "__stats_key"
 
 
+def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Return ``df`` with the columns of ``row``, the result of an aggregate without keys, on every row."""
+    return df.withColumn(_KEY, F.lit(0)).join(F.broadcast(row.withColumn(_KEY, F.lit(0))), _KEY, "inner").drop(_KEY)
+
+
 def with_global_stats(df: DataFrame, *aggs: Column) -> DataFrame:
     """Return ``df`` with the named one-row aggregates ``aggs`` added as columns."""
-    stats = df.agg(*aggs).withColumn(_KEY, F.lit(0))
-    return df.withColumn(_KEY, F.lit(0)).join(F.broadcast(stats), _KEY, "inner").drop(_KEY)
+    return with_row(df, df.agg(*aggs))

@@ -125,13 +125,13 @@ def impute_gaussian(
 def clean_supply_report(report: DataFrame, area: str, numeric: list[str], total_label: str = "Total") -> DataFrame:
     """Type a supply/demand report read as text.
 
-    The totals row is dropped by its label (rows have no order in Spark), and the
+    Rows whose area starts with ``total_label`` hold sums and are dropped, and the
     ``numeric`` columns lose ``$`` and thousands separators and become doubles,
     with unparsable text as null.
     """
     from carestat.functions.text import coerce_number
 
-    rows = report.where(F.col(area).isNotNull() & ~F.trim(F.col(area)).eqNullSafe(F.lit(total_label)))
+    rows = report.where(F.col(area).isNotNull() & ~F.trim(F.col(area)).startswith(total_label))
     return rows.select(*[coerce_number(F.col(c)).alias(c) if c in numeric else F.col(c) for c in report.columns])
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestat.operators import estimates as est
+from carestat.operators import profiles
+from carestat.sources import lookups
 from carestat.sources.sinks import write_table
-from carestat.sources.tables import Tables
+from carestat.sources.tables import Tables, sheet_rows
 
 # Default variable spec: (variable name, survey code). A name listed with several
 # codes is their sum.
@@ -38,6 +41,19 @@ def _values(spark: SparkSession, data_dir: str, sentinels_to_null: bool = True)
     return est.clean_values(Tables(spark, data_dir).census_values, sentinels_to_null)
 
 
+def census_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored survey answers as long rows, codes named by the labels of the estimates table."""
+    t = Tables(spark, data_dir)
+    names = t.census_values.groupBy("code").agg(F.min("label").alias("name"))
+    return lookups.census_responses(t.lookup_answer.where(F.col("response").isNotNull()), names)
+
+
+def bundle_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Town demographics bundled into model features by the rules of the rule sheet."""
+    t = Tables(spark, data_dir)
+    return profiles.bundle_features(t.town_profile, sheet_rows(t.source_sheet, "bundle_rule"))
+
+
 def demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per town: working-parent demand and the income-eligible population range."""
     return est.town_demand(_values(spark, data_dir)).drop("geo_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestat.operators import reports as ops
 from carestat.sources import pages
 from carestat.sources.tables import Tables
 
@@ -27,6 +28,21 @@ WHERE (href LIKE '%files%' OR href LIKE '%uploads%') AND href LIKE '%.xlsx'
 """
 
 
+def report_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year and month of every stored report workbook."""
+    return ops.report_period(Tables(spark, data_dir).report_cell)
+
+
+def unpivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three age sheets of every report as long rows of town, age, regulation, setting and count."""
+    return ops.unpivot_report(Tables(spark, data_dir).report_cell)
+
+
+def enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored monthly reports as one fact table of enrollments by month, town, age, regulation and setting."""
+    return ops.enrollment_history(Tables(spark, data_dir).report_cell)
+
+
 def run_enrollment_history(spark: SparkSession, workbook_folder: str, out_path: str,
                            old_layout_years=None) -> DataFrame:
     """Decode every report workbook in ``workbook_folder`` and write the long fact table.
@@ -34,13 +50,12 @@ def run_enrollment_history(spark: SparkSession, workbook_folder: str, out_path:
     The cell table feeds several joins (periods, headers, town rows, counts), so it is
     decoded once and checkpointed to the session's checkpoint folder first.
     """
-    from carestat.operators.reports import OLD_LAYOUT_YEARS, enrollment_history
     from carestat.session import require_checkpoint_dir
     from carestat.sources.sinks import write_table
     from carestat.sources.workbooks import read_workbooks
 
     require_checkpoint_dir(spark)
     cells = read_workbooks(spark, workbook_folder).checkpoint()
-    facts = enrollment_history(cells, old_layout_years=list(old_layout_years or OLD_LAYOUT_YEARS))
+    facts = ops.enrollment_history(cells, old_layout_years=list(old_layout_years or ops.OLD_LAYOUT_YEARS))
     write_table(facts, out_path)
     return spark.read.parquet(out_path)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestat.operators import supply as ops
-from carestat.sources.tables import Tables
+from carestat.sources.tables import Tables, sheet_rows
 
 
 def area_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,20 +57,20 @@ def impute_gaussian(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
     ).select("n_nationkey", "demand", "demand_filled", "is_imputed")
 
 
+# Age groups of the published need report, with their demand and supply columns.
+NEED_GROUPS = [("infant_toddler", "demand_infantstoddlers", "supply_infantstoddlers"),
+               ("preschool", "demand_preschoolers", "supply_preschoolers")]
+
+
 def unmet_need_report(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Supply against demand per area, with supply mean-filled, placeholder demand imputed and CAE.
+    """Supply against demand per town and age group, from the published need report.
 
-    A raw spreadsheet report is first typed by
-    :func:`carestat.operators.supply.clean_supply_report`; here the area table is
-    already typed.
+    Rows of totals are dropped, supply is mean-filled, placeholder demand drawn, and each
+    group gets its capacity above expectation.
     """
-    areas = area_supply_demand(spark, data_dir)
-    filled = ops.impute_mean(areas, "supply", out="supply_filled")
-    imputed = ops.impute_gaussian(filled, "demand", "supply_filled", key="n_nationkey", seed=seed,
-                                  out="demand_filled", flag="is_imputed")
-    return ops.capacity_above_expectation(imputed, "demand_filled", "supply_filled").select(
-        "n_nationkey", "demand", "supply", "demand_filled", "supply_filled", "is_imputed", "expected", "delta", "cae"
-    )
+    report = sheet_rows(Tables(spark, data_dir).source_sheet, "need_report").drop("sheet_row")
+    numeric = [column for group in NEED_GROUPS for column in group[1:]]
+    return ops.unmet_need_by_group(ops.clean_supply_report(report, "city", numeric), "city", NEED_GROUPS, seed)
 
 
 # Reference SQL (DuckDB dialect).

@@ -24,19 +24,6 @@ GEOCODER_RESPONSE = T.StructType([
     ])),
 ])
 
-LEGISLATOR = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("name", T.StringType()),
-    T.StructField("given_name", T.StringType()), T.StructField("family_name", T.StringType()),
-    T.StructField("party", T.StringType()),
-    T.StructField("current_role", T.StructType([T.StructField("title", T.StringType()),
-                                                 T.StructField("district", T.StringType())])),
-])
-LEGISLATOR_LOOKUP_RECORD = T.StructType([
-    T.StructField("Facility Code", T.StringType()), T.StructField("lat", T.DoubleType()),
-    T.StructField("lon", T.DoubleType()),
-    T.StructField("raw_result", T.StructType([T.StructField("results", T.ArrayType(LEGISLATOR))])),
-])
-
 
 def read_json_lookup(spark: SparkSession, path: str, record_schema: T.DataType) -> DataFrame:
     """``(key, record)`` rows from JSON object files ``{key: record}``."""
@@ -58,31 +45,26 @@ def geocode_match_fields(response: str = "response") -> list:
             first["addressComponents"]["city"].alias("city")]
 
 
-def census_responses(responses: DataFrame, names: DataFrame | None = None, text: str = "response",
-                     code_pattern: str = r"^[A-Z][0-9]+[A-Z]?_[0-9]+[A-Z]*$") -> DataFrame:
-    """Long ``(geo_name, geography, code, value, name)`` rows from array-of-arrays answers.
+def census_responses(responses: DataFrame, names: DataFrame, code_pattern: str = r"^[A-Z][0-9]+[A-Z]?_[0-9]+[A-Z]*$"
+                     ) -> DataFrame:
+    """Long ``(geo_id, geo_name, code, name, value)`` rows from array-of-arrays answers, one per geography and code.
 
-    The first inner array is the header. Columns whose header matches
-    ``code_pattern`` are survey codes; ``NAME`` is the geography's name, and the
-    remaining columns (state, county, ...) are joined into one ``geography`` id.
-    ``names`` maps codes to readable names (``code``, ``name``) and is joined on.
+    ``responses`` has ``answer_id``, ``answered_at`` and ``response``, whose first inner
+    array is the header. Columns whose header matches ``code_pattern`` are survey codes;
+    ``NAME`` is the geography's name, and the remaining ids (state, county, ...) are joined
+    to one. A code asked repeatedly keeps its newest value. ``names`` maps ``code`` to ``name``.
     """
-    arr = F.from_json(F.col(text), "array<array<string>>")
-    rows = responses.select(arr.alias("a")).select(F.col("a")[0].alias("header"), F.posexplode("a").alias("i", "row"))
-    rows = rows.where(F.col("i") > 0)
-    cells = rows.select(
-        "header", "row", F.explode(F.arrays_zip(F.col("header").alias("h"), F.col("row").alias("v"))).alias("c"))
-    geo_fields = F.filter(F.arrays_zip(F.col("header").alias("h"), F.col("row").alias("v")),
-                          lambda c: ~c["h"].rlike(code_pattern) & (c["h"] != "NAME"))
-    name_pos = F.array_position(F.col("header"), "NAME").cast("int")
-    long = cells.where(F.col("c.h").rlike(code_pattern)).select(
-        F.when(name_pos > 0, F.element_at("row", name_pos)).alias("geo_name"),
-        F.array_join(F.transform(geo_fields, lambda c: c["v"]), "").alias("geography"),
-        F.col("c.h").alias("code"),
-        F.col("c.v").try_cast("double").alias("value"),
-    )
-    if names is not None:
-        long = long.join(F.broadcast(names.select("code", "name")), "code", "left")
-    else:
-        long = long.withColumn("name", F.col("code"))
-    return long.select("geo_name", "geography", "code", "name", "value")
+    rows = responses.select("answer_id", "answered_at", F.col("response")[0].alias("header"),
+                            F.explode(F.slice("response", 2, F.greatest(F.size("response"), F.lit(1)))).alias("row"))
+    cells = F.arrays_zip(F.col("header").alias("h"), F.col("row").alias("v"))
+    long = rows.select(
+        "answer_id", "answered_at",
+        F.array_join(F.transform(F.filter(cells, lambda c: ~c["h"].rlike(code_pattern) & (c["h"] != "NAME")),
+                                 lambda c: c["v"]), "").alias("geo_id"),
+        F.try_element_at(F.filter(cells, lambda c: c["h"] == "NAME"), F.lit(1))["v"].alias("geo_name"),
+        F.explode(F.filter(cells, lambda c: c["h"].rlike(code_pattern))).alias("cell"))
+    newest = long.groupBy("geo_id", F.col("cell.h").alias("code")).agg(
+        F.max_by(F.struct("geo_name", F.col("cell.v").try_cast("double").alias("value")),
+                 F.struct("answered_at", "answer_id")).alias("newest"))
+    return newest.join(names.select("code", "name"), "code", "left").select(
+        "geo_id", "newest.geo_name", "code", "name", "newest.value")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _D, _TS, _B, _DB, _I = (
@@ -26,6 +27,29 @@ RING = T.ArrayType(POINT)
 POLYGON = T.ArrayType(RING)
 MULTIPOLYGON = T.ArrayType(POLYGON)
 
+
+def _text(names: str) -> T.StructType:
+    return _schema(*[(n, _S) for n in names.split()])
+
+
+# One struct per spreadsheet; a row fills the struct of its own sheet.
+SHEETS = {
+    "site_sheet": _text("site_name facility_code town_code preschool_spaces infant_toddler_spaces school_age_spaces "
+                        "all_spaces address town zip_code"),
+    "student_sheet": _text("region first_name middle_name last_name date_of_birth sasid street_address family_town "
+                           "site_town race ethnicity gender household_size annual_income facility_code "
+                           "program_total_spaces"),
+    "legislator": _text("id state_id name given_name family_name current_party current_chamber current_district"),
+    "need_report": _text("city demand_infantstoddlers supply_infantstoddlers demand_preschoolers supply_preschoolers"),
+    "income_limit": _schema(("family_size", _L), ("state_median_income_75_pct", _DB),
+                            ("federal_poverty_level_200_pct", _DB), ("state_median_income", _DB),
+                            ("federal_poverty_level", _DB)),
+    "bundle_rule": _schema(("field", _S), ("is_substring", _B), ("target", _S), ("weight", _DB)),
+}
+ADDRESS_MATCH = _schema(("x", _DB), ("y", _DB), ("city", _S), ("matched_address", _S))
+LEGISLATOR_MATCH = _schema(("id", _S), ("name", _S), ("given_name", _S), ("family_name", _S), ("party", _S),
+                           ("current_role", _text("title district")))
+
 SCHEMAS: dict[str, T.StructType] = {
     "reporting_period": _schema(("id", _L), ("type", _S), ("period", _D), ("periodStart", _D), ("periodEnd", _D)),
     "provider_org": _schema(("id", _L), ("providerName", _S)),
@@ -70,6 +94,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("geometry", MULTIPOLYGON),
     ),
     "census_values": _schema(("geo_id", _S), ("geo_name", _S), ("code", _S), ("label", _S), ("value", _DB)),
+    "source_sheet": _schema(("sheet_row", _L), *SHEETS.items()),
+    # Stored answers of three lookup services; a row fills the columns of one.
+    "lookup_answer": _schema(
+        ("answer_id", _L), ("answered_at", _TS), ("address", _S), ("matches", T.ArrayType(ADDRESS_MATCH)),
+        ("lat", _DB), ("lon", _DB), ("results", T.ArrayType(LEGISLATOR_MATCH)),
+        ("response", T.ArrayType(T.ArrayType(_S))),
+    ),
+    "report_cell": _schema(("file", _S), ("sheet", _L), ("row", _L), ("col", _L), ("value", _S)),
+    "town_profile": _schema(("geo_id", _S), ("field", _S), ("value", _DB)),
     "nation": _schema(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I)),
     "customer": _schema(("c_custkey", _L), ("c_nationkey", _I)),
     "supplier": _schema(("s_suppkey", _L), ("s_nationkey", _I)),
@@ -91,6 +124,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def sheet_rows(source_sheet: DataFrame, sheet: str) -> DataFrame:
+    """The rows of one spreadsheet: ``sheet_row`` and the fields of its struct."""
+    return source_sheet.where(F.col(sheet).isNotNull()).select("sheet_row", f"{sheet}.*")
+
+
 class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, d).enrollment``."""
 

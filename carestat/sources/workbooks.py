@@ -84,57 +84,3 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     """All cells of the workbooks in ``folder`` as one distributed cell table."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
     return files.mapInArrow(_decode_batches, CELL_SCHEMA)
-
-
-def write_xlsx(path: str, sheets: list[list[list[object]]]) -> None:
-    """Write a minimal workbook whose sheets are lists of rows (``None`` leaves a cell empty).
-
-    Used to publish small report extracts and to build workbook inputs for tests.
-    """
-    def ref(r, c):
-        s, c = "", c + 1
-        while c:
-            c, rem = divmod(c - 1, 26)
-            s = chr(65 + rem) + s
-        return f"{s}{r + 1}"
-
-    def esc(t):
-        return str(t).replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
-
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
-        n = len(sheets)
-        z.writestr("[Content_Types].xml",
-                   '<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-                   '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-                   '<Default Extension="xml" ContentType="application/xml"/>'
-                   '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-                   + "".join(f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>' for i in range(n))
-                   + "</Types>")
-        z.writestr("_rels/.rels",
-                   '<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/></Relationships>')
-        z.writestr("xl/workbook.xml",
-                   f'<?xml version="1.0" encoding="UTF-8"?><workbook xmlns="{_NS["m"]}" xmlns:r="{_NS["r"]}"><sheets>'
-                   + "".join(f'<sheet name="Sheet{i}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i in range(n))
-                   + "</sheets></workbook>")
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   + "".join(f'<Relationship Id="rId{i + 1}" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet{i + 1}.xml"/>' for i in range(n))
-                   + "</Relationships>")
-        for i, rows in enumerate(sheets):
-            body = []
-            for r, row in enumerate(rows):
-                cells = "".join(
-                    (f'<c r="{ref(r, c)}"><v>{v}</v></c>' if isinstance(v, int | float) and not isinstance(v, bool)
-                     else f'<c r="{ref(r, c)}" t="inlineStr"><is><t xml:space="preserve">{esc(v)}</t></is></c>')
-                    for c, v in enumerate(row) if v is not None)
-                body.append(f'<row r="{r + 1}">{cells}</row>')
-            z.writestr(f"xl/worksheets/sheet{i + 1}.xml",
-                       f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{_NS["m"]}"><sheetData>{"".join(body)}</sheetData></worksheet>')
-
-
-def cells_from_rows(spark: SparkSession, file: str, sheets: list[list[list[object]]]) -> DataFrame:
-    """The cell table of an in-memory workbook (small extracts and tests)."""
-    rows = [(file, s, r, c, str(v)) for s, sheet in enumerate(sheets) for r, row in enumerate(sheet)
-            for c, v in enumerate(row) if v is not None and str(v) != ""]
-    return spark.createDataFrame(rows, CELL_SCHEMA).withColumn("sheet", F.col("sheet").cast("int"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestat.operators.estimates import merge_field_batches
-from carestat.operators.models import rebase_year
 from carestat.sources import delimited, lookups
 from carestat.sources.sinks import write_partitions
 
@@ -59,26 +58,26 @@ def test_json_lookup_and_geocoder_fields(spark, tmp_path):
     assert got == {"1 Main A CT": (41.2, -72.1, "A"), "2 Elm B CT": (None, None, None)}
 
 
-def test_census_responses_header_first(spark):
-    # Made-up survey answer: header row, then one row per geography.
-    text = json.dumps([["NAME", "B01003_001E", "B25001_001E", "state", "county"],
-                       ["Town A, X", "100", "-666666666", "09", "001"], ["Town B, X", None, "7", "09", "003"]])
-    df = spark.createDataFrame([(text,)], "response string")
+def test_census_responses_header_first_and_newest_value(spark):
+    # Made-up survey answers: a header row, then one row per geography; the second repeats a code.
+    first = [["NAME", "B01003_001E", "B25001_001E", "state", "county"],
+             ["Town A, X", "100", "-666666666", "09", "001"], ["Town B, X", "5", "7", "09", "003"]]
+    second = [["NAME", "B01003_001E", "state", "county"], ["Town B, X", None, "09", "003"]]
+    df = spark.createDataFrame([(1, 10, first), (2, 20, second), (3, 30, [])],
+                               "answer_id long, answered_at long, response array<array<string>>")
     names = spark.createDataFrame([("B01003_001E", "total population")], "code string, name string")
-    got = {(r.geo_name, r.geography, r.code, r.name, r.value) for r in lookups.census_responses(df, names).collect()}
-    assert got == {("Town A, X", "09001", "B01003_001E", "total population", 100.0),
-                   ("Town A, X", "09001", "B25001_001E", None, -666666666.0),
-                   ("Town B, X", "09003", "B01003_001E", "total population", None),
-                   ("Town B, X", "09003", "B25001_001E", None, 7.0)}
+    got = {tuple(r) for r in lookups.census_responses(df, names).collect()}
+    assert got == {("09001", "Town A, X", "B01003_001E", "total population", 100.0),
+                   ("09001", "Town A, X", "B25001_001E", None, -666666666.0),
+                   ("09003", "Town B, X", "B01003_001E", "total population", None),
+                   ("09003", "Town B, X", "B25001_001E", None, 7.0)}
 
 
-def test_merge_field_batches_and_rebase_year(spark):
+def test_merge_field_batches(spark):
     a = spark.createDataFrame([("g1", 1.0), ("g2", 2.0)], "geo_id string, x double")
     b = spark.createDataFrame([("g1", 5.0), ("g3", 6.0)], "geo_id string, y double")
     got = {r.geo_id: (r.x, r.y) for r in merge_field_batches([a, b]).collect()}
     assert got == {"g1": (1.0, 5.0), "g2": (2.0, None), "g3": (None, 6.0)}
-    years = spark.createDataFrame([(1990,), (0,), (None,), (2001,)], "y int")
-    assert [r.y for r in rebase_year(years, "y").collect()] == [0, 0, 0, 11]
 
 
 def test_geojson_layer_polygon_and_multipolygon(spark, tmp_path):

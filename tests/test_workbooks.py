@@ -2,6 +2,7 @@
 
 from carestat.operators import reports
 from carestat.sources import workbooks
+from tests.workbook_files import write_xlsx
 
 # Made-up report layouts with invented towns and counts.
 OLD_SHEET = [
@@ -34,8 +35,8 @@ def _expected():
 
 
 def test_xlsx_round_trip_and_history(spark, tmp_path):
-    workbooks.write_xlsx(str(tmp_path / "January-2017-report.xlsx"), [[["summary"]], OLD_SHEET, OLD_SHEET, OLD_SHEET])
-    workbooks.write_xlsx(str(tmp_path / "monthly-report-7.xlsx"), [NEW_SUMMARY, NEW_SHEET, NEW_SHEET, NEW_SHEET])
+    write_xlsx(str(tmp_path / "January-2017-report.xlsx"), [[["summary"]], OLD_SHEET, OLD_SHEET, OLD_SHEET])
+    write_xlsx(str(tmp_path / "monthly-report-7.xlsx"), [NEW_SUMMARY, NEW_SHEET, NEW_SHEET, NEW_SHEET])
     cells = workbooks.read_workbooks(spark, str(tmp_path))
     assert cells.where("file = 'January-2017-report.xlsx' AND sheet = 1 AND row = 3 AND col = 2").first().value == "3*"
     periods = {r.file: (r.year, r.month) for r in reports.report_period(cells).collect()}
@@ -44,21 +45,12 @@ def test_xlsx_round_trip_and_history(spark, tmp_path):
     assert got == _expected()
 
 
-def test_history_from_cell_rows(spark):
-    cells = workbooks.cells_from_rows(spark, "Feb-2016-x.xlsx", [[["s"]], OLD_SHEET]).unionByName(
-        workbooks.cells_from_rows(spark, "r.xlsx", [NEW_SUMMARY, NEW_SHEET]))
-    got = {(r.file, r.year, r.month) for r in reports.report_period(cells).collect()}
-    assert got == {("Feb-2016-x.xlsx", "2016", "Feb"), ("r.xlsx", "2019", "Mar")}
-    rows = reports.enrollment_history(cells).where("age = 'Infant/Toddler'").collect()
-    assert len(rows) == 8 + 2
-
-
 def test_history_job_writes_the_fact_table(spark, tmp_path):
     from carestat.plans.reports import run_enrollment_history
 
     books = tmp_path / "books"
     books.mkdir()
-    workbooks.write_xlsx(str(books / "January-2017-report.xlsx"), [[["summary"]], OLD_SHEET, OLD_SHEET, OLD_SHEET])
-    workbooks.write_xlsx(str(books / "monthly-report-7.xlsx"), [NEW_SUMMARY, NEW_SHEET, NEW_SHEET, NEW_SHEET])
+    write_xlsx(str(books / "January-2017-report.xlsx"), [[["summary"]], OLD_SHEET, OLD_SHEET, OLD_SHEET])
+    write_xlsx(str(books / "monthly-report-7.xlsx"), [NEW_SUMMARY, NEW_SHEET, NEW_SHEET, NEW_SHEET])
     written = run_enrollment_history(spark, str(books), str(tmp_path / "history"))
     assert sorted(tuple(r) for r in written.collect()) == _expected()
