@@ -108,7 +108,7 @@ def unpivot_report(cells: DataFrame, town_rules=TOWN_ALIASES) -> DataFrame:
 
 
 def enrollment_history(cells: DataFrame, town_rules=TOWN_ALIASES, old_layout_years=OLD_LAYOUT_YEARS) -> DataFrame:
-    """All report workbooks as one long fact table, each row with the year and month of its report."""
+    """All report workbooks as one long fact table, each row with the year and month of its report (null when unknown)."""
     facts = unpivot_report(cells, town_rules)
-    return facts.join(report_period(cells, old_layout_years), "file").select(
+    return facts.join(report_period(cells, old_layout_years), "file", "left").select(
         "year", "month", *[c for c in facts.columns if c != "file"])
