@@ -8,7 +8,6 @@ so a restart from the checkpoint neither loses nor double-counts rows.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,24 +92,38 @@ def start_snapshot_refresh(spark: SparkSession, data_dir: str, source: str, stor
 
     The stream is joined to the static funding, child, family, site and income
     tables inside each micro-batch, so rows back-loaded for the month are placed
-    as soon as they arrive.
+    as soon as they arrive. An enrollment may arrive again when it is revised: every
+    funding of an arriving enrollment gets a row, without an enrollment where the month
+    does not count it, so that deleted and exited spells leave the snapshot. Of versions
+    in one batch, a deleted one counts before others and one with the latest exit before
+    open ones.
     """
     t = Tables(spark, data_dir)
     arrivals = read_arrivals(spark, source, "enrollment", files_per_batch, table_file)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = snap.snapshot(t, month, month, enrollment=snap.not_deleted(batch)).select(*SNAPSHOT_STREAM_COLUMNS)
-        store.write_batch(rows, batch_id, store_path)
+        newest = F.max_by(F.struct("*"), F.struct(F.col("deletedDate").isNotNull(), "exit")).alias("row")
+        arrived = batch.groupBy("id").agg(newest).select("row.*")
+        rows = snap.snapshot(t, month, month, enrollment=snap.not_deleted(arrived)).select(*SNAPSHOT_STREAM_COLUMNS)
+        touched = t.funding.join(batch.select(F.col("id").alias("enrollmentId")), "enrollmentId", "left_semi").select(
+            F.col("id").alias("funding_id"))
+        store.write_batch(touched.join(rows, "funding_id", "left"), batch_id, store_path)
 
     return _run(arrivals.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
+def snapshot_refresh_result(spark: SparkSession, store_path: str) -> DataFrame:
+    """The month's current snapshot rows from the upsert store, without those that a revision removed."""
+    newest = store.latest_by_key(spark, store_path, ["funding_id"])
+    return newest.where(F.col("enrollment_id").isNotNull()).select(*SNAPSHOT_STREAM_COLUMNS)
+
+
 def streaming_snapshot_refresh(spark: SparkSession, data_dir: str, month: str = "2021-03-01") -> DataFrame:
     """Run the snapshot refresh over the enrollment table; return the current rows by funding."""
     run = store.run_folder(spark, "snapshot-refresh")
     out, ckpt = f"{run}/store", f"{run}/checkpoint"
     start_snapshot_refresh(spark, data_dir, data_dir, out, ckpt, month, table_file=True)
-    return store.latest_by_key(spark, out, ["funding_id"]).select(*SNAPSHOT_STREAM_COLUMNS)
+    return snapshot_refresh_result(spark, out)
 
 
 # --- geocode answer batches -------------------------------------------------------

@@ -1,7 +1,9 @@
 """Streaming jobs: results equal the batch queries, survive a restart and ignore repeated batches."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
 
@@ -60,11 +62,31 @@ def test_snapshot_refresh_equals_batch_snapshot(spark, tmp_path):
     _split_by_load_month(os.path.join(SF_TINY, "enrollment.parquet"), str(src))
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
     jobs.start_snapshot_refresh(spark, SF_TINY, str(src), store, ckpt, "2021-03-01", files_per_batch=4)
-    got = jobs.store.latest_by_key(spark, store, ["funding_id"]).select(*jobs.SNAPSHOT_STREAM_COLUMNS)
+    got = jobs.snapshot_refresh_result(spark, store)
     want = batch_enrollment.enrollment_snapshot(spark, SF_TINY).select(*jobs.SNAPSHOT_STREAM_COLUMNS)
     assert_same_rows(got, want.toPandas())
 
 
+def test_snapshot_refresh_drops_rows_that_a_revision_removes(spark, tmp_path):
+    src = tmp_path / "arrivals"
+    src.mkdir()
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    want = batch_enrollment.enrollment_snapshot(spark, SF_TINY).select(*jobs.SNAPSHOT_STREAM_COLUMNS).toPandas()
+    deleted, exited = sorted(set(want["enrollment_id"]))[:2]
+    t = pq.read_table(os.path.join(SF_TINY, "enrollment.parquet"))
+    pq.write_table(t, src / "a.parquet")
+    jobs.start_snapshot_refresh(spark, SF_TINY, str(src), store, ckpt, "2021-03-01")
+    assert_same_rows(jobs.snapshot_refresh_result(spark, store), want)
+
+    # Made-up revisions: one spell is deleted, another had ended before the month.
+    rows = t.filter(pc.is_in(t["id"], pa.array([deleted, exited]))).to_pylist()
+    for row in rows:
+        row.update({"deletedDate": row["createdDate"]} if row["id"] == deleted else {"exit": dt.date(2021, 1, 31)})
+    pq.write_table(pa.Table.from_pylist(rows, t.schema), src / "b.parquet")
+    jobs.start_snapshot_refresh(spark, SF_TINY, str(src), store, ckpt, "2021-03-01")
+    assert_same_rows(jobs.snapshot_refresh_result(spark, store), want[~want["enrollment_id"].isin([deleted, exited])])
+
+
 def test_geocode_assignment_ignores_repeated_batches(spark, tmp_path):
     src = tmp_path / "answers"
     src.mkdir()
