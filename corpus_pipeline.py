@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carestat.llm import jobs
 from carestat.llm.decontamination import contaminated_documents
-from carestat.llm.near_duplicates import near_duplicate_groups
+from carestat.llm.near_duplicates import NearDuplicates, near_duplicate_groups
 from carestat.llm.packing import packed_sequences
 from carestat.llm.secret_scan import redacted
 from carestat.llm.toxicity import toxicity_scores
@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    extra = near_duplicate_groups(docs).where(~F.col("kept"))
+    """One document of each group that shares 80% of its five-word shingles: the one with the smallest id."""
+    extra = near_duplicate_groups(docs, NearDuplicates(words=5, percent=80, bands=40)).where(~F.col("kept"))
     return docs.join(extra.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
