@@ -1,11 +1,11 @@
-"""Secrets in documents: known patterns, and strings that a battery of tests takes for random."""
+"""Secrets in documents: known patterns, and strings too random for ordinary text."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import erfc, exp, log, pi, sqrt
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +34,32 @@ ALPHABETS = {
     "base62": _LETTERS + _LETTERS.upper() + "0123456789",
     "base64": _LETTERS + _LETTERS.upper() + "0123456789+/_-",
 }
+#: Frequent words of English, German, French and Spanish, from which letter pairs are counted.
+ORDINARY = """
+the of and to in is that for it was on are as with his they at be this from have or by one had not but what all were when we there
+can an your which their said if will each about how up out them then she many some so these would other into has more two like him
+see time could no make than first been its who now people my made over did down only way find use may water long little very after
+words called just where most know get through back much before go good new write our used me man too any day same right look think
+also around another came come work three word must because does part even place well such here take why things help put years
+user name account number service system server config file path value data index default version message request response
+der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer
+um am sind noch wie einem einen so zum war haben nur oder aber vor zur bis mehr durch man sein wurde sei gesellschaft versicherung
+le la les et des en un du une que est pour qui dans par plus pas au sur ne se ce il sont avec son aux cette mais ont ou leur comme
+nous vous elle tout fait entre sans sous autre jour temps quand notre bien encore toujours monde maison
+el los las que de no por con para una su lo como pero sus ha este si porque esta entre cuando muy sin sobre ser tiene todo hay donde
+quien desde nos durante uno ni contra otros ese eso ante ellos antes algunos unos otro estado ciudad tiempo gobierno
+"""
+#: How often a lower-case letter, capital, digit or mark is followed by each of them.
+CHANGES = ((0.9, 0.03, 0.02, 0.05), (0.45, 0.47, 0.03, 0.05), (0.05, 0.03, 0.8, 0.12), (0.4, 0.15, 0.15, 0.3))
 SCHEMA = (
     "doc_id long, n_assign long, n_access long, n_hex long, "
-    "base array<struct<start:long,kind:int,end:long>>, found array<struct<start:long,end:long,size:int,p:double>>"
+    "base array<struct<start:long,kind:int,end:long>>, found array<struct<start:long,end:long,size:int,bits:double>>"
 )
 
 
 @dataclass(frozen=True)
 class SecretRules:
-    """Shortest string tested for randomness, and the share of false finds that is accepted per length class."""
+    """Shortest string tested for randomness, and the expected share of false finds per length class."""
 
     least: int = 20
     false_share: float = 0.05
@@ -53,36 +70,48 @@ def encoding_of(token: str) -> str:
     return next((name for name, letters in ALPHABETS.items() if not set(token) - set(letters)), "base64")
 
 
+def _text_model() -> np.ndarray:
+    """Chance of each byte after each other byte within a long string of ordinary text."""
+    order = "abcdefghijklmnopqrstuvwxyz"
+    pairs, single = np.zeros((26, 26)), np.ones(26)
+    for word in ORDINARY.split():
+        at = [order.index(c) for c in word]
+        np.add.at(single, at, 1)
+        np.add.at(pairs, (at[:-1], at[1:]), 1)
+    single /= single.sum()
+    letter = (pairs + 8 * single) / (pairs.sum(axis=1, keepdims=True) + 8)
+    members = [np.arange(97, 123), np.arange(65, 91), np.arange(48, 58), np.frombuffer(b"+/_-", np.uint8).astype(int)]
+    out = np.zeros((256, 256))
+    for i, before in enumerate(members):
+        for j, after in enumerate(members):
+            within = letter if i < 2 and j < 2 else single[None, :] if j < 2 else 1 / len(after)
+            out[np.ix_(before, after)] = CHANGES[i][j] * within
+    return out
+
+
+_TEXT = _text_model()
+
+
 def randomness(token: str) -> float:
-    """Probability that a uniformly random string of the token's encoding looks no more random than it does.
+    """Bits of evidence that ``token`` is random and not ordinary text; 0 or more.
 
-    Three tests, joined by Fisher's method: chi-squared of four equal parts of the
-    alphabet, the number of runs in its two halves, and the correlation of each
-    character with the next. Near 0 for words and identifiers.
+    The ratio of the token's chance as a uniformly random string of its encoding to its
+    chance as ordinary text. Text reaches a ratio of 2**b with a chance of at most
+    2**-b (Markov's inequality), so 2**-b is a p-value against ordinary text. Text
+    also counts here as going on with the next character in order or as it did before,
+    which covers alphabets, counters and rulers.
     """
-    letters = ALPHABETS[encoding_of(token)]
-    size, n = len(letters), len(token)
-    at = np.array([letters.find(c) for c in token])
-    edges = [round(size * k / 4) for k in range(5)]
-    expected = n * np.diff(edges) / size
-    chi = float(((np.histogram(at, edges)[0] - expected) ** 2 / expected).sum())
-    ps = [erfc(sqrt(chi / 2)) + sqrt(2 * chi / pi) * exp(-chi / 2)]
-
-    high = np.isin(at % 2, [1])  # alternate letters, so that halves are equally frequent in prose too
-    ones = int(high.sum())
-    if 0 < ones < n:
-        mean = 1 + 2 * ones * (n - ones) / n
-        spread = sqrt(max(1e-9, (mean - 1) * (mean - 2) / (n - 1)))
-        runs = 1 + int((high[1:] != high[:-1]).sum())
-        ps.append(erfc(abs(runs - mean) / spread / sqrt(2)))
-    else:
-        ps.append(2.0 ** (1 - n))
-    deviation = at - at.mean()
-    power = float((deviation**2).sum())
-    r = float((deviation[1:] * deviation[:-1]).sum()) / power if power else 1.0
-    ps.append(erfc(abs(r * n + 1) / sqrt(n) / sqrt(2)))
-    half = -sum(log(max(p, 1e-300)) for p in ps)
-    return exp(-half) * (1 + half + half * half / 2)
+    # A string without lower case reads like one without capitals.
+    at = np.frombuffer((token.lower() if token.isupper() else token).encode(), np.uint8).astype(int)
+    last: dict[int, int] = {}
+    again = np.zeros(len(at) - 1, bool)
+    for i, (before, now) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
+        again[i] = last.get(before) == now
+        last[before] = now
+    text = 0.9 * _TEXT[at[:-1], at[1:]] + 0.05 * (at[1:] == at[:-1] + 1) + 0.05 * again
+    # The first character says nothing; the encoding is chosen to fit, which each alphabet and case pays for.
+    bits = -float(np.log2(text).sum()) - (len(at) - 1) * log2(len(ALPHABETS[encoding_of(token)])) - log2(2 * len(ALPHABETS))
+    return max(0.0, bits)
 
 
 def _scan(docs: DataFrame, least: int) -> DataFrame:
@@ -110,12 +139,12 @@ def _scan(docs: DataFrame, least: int) -> DataFrame:
                     counts.append([sum(k == kind for _, k, _ in spans) for kind in range(3)])
                     base.append([{"start": point(s), "kind": k, "end": point(e)} for s, k, e in sorted(spans)])
                     found.append([
-                        {"start": point(s), "end": point(e), "size": int(e - s), "p": randomness(text[s - a : e - a].decode())}
+                        {"start": point(s), "end": point(e), "size": int(e - s), "bits": randomness(text[s - a : e - a].decode())}
                         for s, e in tokens
                     ])
             n = np.array(counts, np.int64).reshape(-1, 3)
             span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
-            test = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("size", pa.int32()), ("p", pa.float64())])
+            test = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("size", pa.int32()), ("bits", pa.float64())])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(n[:, k]) for k in range(3)), pa.array(base, pa.list_(span)), pa.array(found, pa.list_(test))],
                 names=["doc_id", "n_assign", "n_access", "n_hex", "base", "found"],
@@ -124,28 +153,26 @@ def _scan(docs: DataFrame, least: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 
 
-def _thresholds(scanned: DataFrame, rules: SecretRules) -> dict[int, float]:
-    """Per length class (doublings of length), the least p at which few enough finds are not random.
+def _thresholds(scanned: DataFrame, rules: SecretRules) -> dict[int, int]:
+    """Per length class (doublings of length), the least bits at which few enough finds are ordinary text.
 
-    Random strings spread evenly over p, others gather near 0. Twice the strings
-    with p above one half therefore estimates how many are random, and what exceeds
-    their even share above a threshold is false. The counts are a table of at most
-    31 classes by 100 steps, taken over all documents.
+    Of m strings at most m * 2**-b ordinary ones reach b bits; the limit is the least b
+    where that is the accepted share of those found (Benjamini and Hochberg). Only
+    shares of m enter, so more rows of the same kind leave it where it is. The counts
+    are a table of at most 31 classes by 101 steps, taken over all documents.
     """
     cells = scanned.select(F.explode("found").alias("x")).groupBy(
-        F.floor(F.log2("x.size")).cast("int").alias("class"), F.least(F.floor(F.col("x.p") * 100), F.lit(99)).cast("int").alias("step")
+        F.floor(F.log2("x.size")).cast("int").alias("class"), F.least(F.floor("x.bits"), F.lit(100)).cast("int").alias("step")
     ).count().collect()
     table: dict[int, np.ndarray] = {}
     for row in cells:
-        table.setdefault(row["class"], np.zeros(100))[row["step"]] = row["count"]
+        table.setdefault(row["class"], np.zeros(101))[row["step"]] = row["count"]
     out = {}
     for size, counts in table.items():
-        random = 2 * counts[50:].sum()
         above = counts[::-1].cumsum()[::-1]
-        false = np.maximum(0, above - random * (1 - np.arange(100) / 100))
-        # Of few strings, an excess within two standard deviations says nothing.
-        good = np.flatnonzero((above > 0) & (false <= rules.false_share * above + 2 * np.sqrt(above)) & (np.arange(100) >= 1))
-        out[size] = good[0] / 100 if len(good) else 2.0
+        good = np.flatnonzero((above > 0) & (counts.sum() * 0.5 ** np.arange(101) <= rules.false_share * above))
+        if len(good):
+            out[size] = int(good[0])
     return out
 
 
@@ -160,8 +187,8 @@ def secret_spans(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
     scanned = stored(_scan(docs, rules.least))
     limits = _thresholds(scanned, rules)
     random = F.transform(
-        F.filter("found", lambda x: x["p"] >= F.coalesce(
-            *[F.when(F.floor(F.log2(x["size"])) == k, F.lit(v)) for k, v in limits.items()], F.lit(2.0))),
+        F.filter("found", lambda x: x["bits"] >= F.coalesce(
+            *[F.when(F.floor(F.log2(x["size"])) == k, F.lit(float(v))) for k, v in limits.items()], F.lit(float("inf")))),
         lambda x: F.struct(x["start"].alias("start"), F.lit(3).alias("kind"), x["end"].alias("end")),
     )
     return scanned.withColumn("spans", F.array_sort(F.concat("base", random))).drop("found")
