@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,29 +11,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestat.llm import text_arrays as ta
-from carestat.storage import stored
 
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Opening words of common notices, by label.
-TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "apache-2.0-header": "you may not use this file except in compliance with the License. You may obtain a copy of the "
-    "License at http://www.apache.org/licenses/LICENSE-2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-    "that the following conditions are met",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0",
-    "cc-attribution": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "gpl-3": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-header": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-    "published by the Free Software Foundation",
-    "mit": "Released under the MIT License",
-    "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-    "and associated documentation files",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+#: Names by which notices call each license. Any of ``LEADS`` may stand before them.
+NAMES = {
+    "agpl-3": ("GNU Affero General Public License", "AGPL v3", "AGPLv3", "AGPL-3.0"),
+    "apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0", "Apache License v2.0"),
+    "bsd": ("BSD License", "BSD 3-Clause License", "BSD 2-Clause License", "3-Clause BSD License", "2-Clause BSD License", "BSD-3-Clause", "BSD-2-Clause"),
+    "cc-attribution": ("Creative Commons Attribution 4.0", "Creative Commons Attribution 3.0", "Creative Commons Attribution License"),
+    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc0-1.0": ("CC0 1.0", "Creative Commons Zero"),
+    "gpl-2": ("GNU General Public License, version 2", "GNU General Public License v2", "GNU GPL v2", "GPL v2", "GPLv2", "GPL-2.0"),
+    "gpl-3": ("GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL v3", "GPL v3", "GPLv3", "GPL-3.0"),
+    "isc": ("ISC License",),
+    "lgpl": ("GNU Lesser General Public License", "GNU LGPL", "LGPL v3", "LGPL v2.1", "LGPLv3", "LGPL-3.0", "LGPL-2.1"),
+    "mit": ("MIT License", "MIT/X11 License", "MIT Open Source License"),
+    "mpl-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "unlicense": ("Unlicense license",),
 }
+LEADS = ("under", "under the", "under a", "under an", "terms of the", "subject to the", "governed by the", "covered by the", "SPDX-License-Identifier:")
+#: Whole license texts, one file for each label.
+TEXTS = Path(__file__).parent / "licenses"
 GRAM = 3
+#: So many hashes in a row identify a license text, however long it is.
+PASSAGE = 20
+
+
+def license_templates() -> list[tuple[str, str]]:
+    """``(label, text)`` of all notices and whole license texts."""
+    notices = [(label, f"{lead} {name}") for label, names in NAMES.items() for name in names for lead in LEADS]
+    notices += [(label, f"SPDX-License-Identifier: {label}") for label in ("mit", "isc", "unlicense")]
+    notices.append(("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"))
+    return notices + [(path.stem, path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
 
 
 def _word_hashes(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -81,69 +93,81 @@ def phrase_places(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
 
 
 def template_spans(
-    docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8, drift: int = 3
+    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, least: float = 0.8, drift: int = 3, gap: int = 12
 ) -> DataFrame:
-    """``doc_id, label, first, last, score``: spans of documents (in words) that follow a template.
+    """``doc_id, label, first, last, found, score``: spans of documents (in words) that follow a template.
 
     Every 3-word hash of every text is joined to the places of that hash in the
     templates. A match votes for its diagonal, the offset between the two places;
     diagonals of one template at most ``drift`` words apart are merged, so that a few
-    words added or left out do not split a span. ``score`` is the share of the
-    template's hashes found in order, and spans below ``least`` are dropped. The
+    words added or left out do not split a span, and matches more than ``gap`` words
+    apart are separate spans. ``found`` counts the template's hashes in the span, and
+    ``score`` is their share of the span or of the template, whichever is longer; of a
+    long template ``PASSAGE`` hashes are enough. Spans below ``least`` are dropped. The
     templates are a parameter, not data, so their table is broadcast.
     """
     spark = docs.sparkSession
     places = []
-    for label, text in templates.items():
+    for k, (label, text) in enumerate(license_templates() if templates is None else templates):
         grams = ta.window_hashes(_template_words(text), GRAM).astype(np.int64)
-        places += [(int(g), label, i, len(grams)) for i, g in enumerate(grams)]
-    table = F.broadcast(spark.createDataFrame(places, "gram long, label string, place int, grams int"))
+        places += [(int(g), k, label, i, len(grams)) for i, g in enumerate(grams)]
+    known = np.unique(np.array([p[0] for p in places], np.int64))
+    table = F.broadcast(spark.createDataFrame(places, "gram long, template int, label string, place int, grams int"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for hashes, first in _word_hashes(batch.column(1)):
                 rows = len(first) - 1
-                grams = pa.array(ta.window_hashes(hashes, GRAM).astype(np.int64))
-                ends = np.maximum(first[1:] - GRAM + 1, first[:-1])
-                starts = np.minimum(first[:-1], len(grams))
-                lists = [grams.slice(a, max(0, min(b, len(grams)) - a)) for a, b in zip(starts, ends)]
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+                grams = ta.window_hashes(hashes, GRAM).astype(np.int64)
+                places = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams)
+                row = np.searchsorted(first, places, "right") - 1
+                inside = places + GRAM <= first[row + 1]
+                places, row = places[inside], row[inside]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, rows), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays(lists))],
-                    names=["doc_id", "grams"],
+                    [batch.column(0).slice(at, rows).take(pa.array(row)), pa.array(places - first[row]), pa.array(grams[places])],
+                    names=["doc_id", "at", "gram"],
                 )
                 at += rows
 
-    grams = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, grams array<long>")
-    votes = stored(
-        grams.select("doc_id", F.posexplode("grams").alias("at", "gram")).join(table, "gram")
-        .select("doc_id", "label", "grams", "place", "at", (F.col("at") - F.col("place")).alias("diagonal")).distinct()
-    )
-    diagonals = votes.groupBy("doc_id", "label", "diagonal").agg(F.min("at").alias("low"))
-    ordered = Window.partitionBy("doc_id", "label").orderBy("diagonal")
-    bands = diagonals.withColumn(
+    grams = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, at long, gram long")
+    votes = grams.join(table, "gram").select(
+        "doc_id", "template", "label", "grams", "place", "at", (F.col("at") - F.col("place")).alias("diagonal")
+    ).distinct()
+    own = ["doc_id", "template"]
+    ordered = Window.partitionBy(*own).orderBy("diagonal", "at")
+    bands = votes.withColumn(
         "new", (F.col("diagonal") - F.lag("diagonal", 1, -(10**9)).over(ordered) > drift).cast("long")
-    ).withColumn("band", F.sum("new").over(ordered)).select("doc_id", "label", "diagonal", "band")
+    ).withColumn("band", F.sum("new").over(ordered))
+    along = Window.partitionBy(*own, "band").orderBy("at", "place")
+    runs = bands.withColumn("new", (F.col("at") - F.lag("at", 1, -(10**9)).over(along) > gap).cast("long")).withColumn(
+        "run", F.sum("new").over(along)
+    )
     return (
-        votes.join(bands, ["doc_id", "label", "diagonal"])
-        .groupBy("doc_id", "label", "band", "grams")
+        runs.groupBy(*own, "label", "band", "run", "grams")
         .agg(F.countDistinct("place").alias("found"), F.min("at").alias("first"), (F.max("at") + GRAM - 1).alias("last"))
-        .withColumn("score", F.col("found") / F.col("grams"))
-        # A span much longer than its template holds scattered phrases, not the notice.
-        .where((F.col("score") >= least) & (F.col("last") - F.col("first") < 2 * (F.col("grams") + GRAM)))
-        .select("doc_id", "label", "first", "last", "score")
+        .withColumn("score", F.least(F.lit(1.0), F.col("found") / F.greatest(
+            F.col("last") - F.col("first") - GRAM + 2, F.least("grams", F.lit(PASSAGE)))))
+        .where(F.col("score") >= least)
+        .select("doc_id", "label", "first", "last", "found", "score")
     )
 
 
 def license_labels(docs: DataFrame) -> DataFrame:
     """Per document: phrase counts and places, ``base_labels``, ``labels`` and a ``score`` from 0 to 1.
 
-    ``labels`` joins the phrases' labels and those of all templates found; the score
+    ``labels`` joins the phrases' labels and those of all templates found. Licenses share
+    passages, so of overlapping spans the one that follows its template longest counts. The score
     is the best template's, and 1 where a phrase stands. Null texts count as empty;
     other columns are ignored. ``doc_id`` identifies a document.
     """
-    found = template_spans(docs).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("score").alias("best"))
+    spans = template_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("label", "first", "last", "found", "score")).alias("spans"))
+    longest = F.filter("spans", lambda x: ~F.exists("spans", lambda y: (
+        (y["first"] <= x["last"]) & (x["first"] <= y["last"]) & (y["found"] > x["found"]))))
+    found = spans.select(
+        "doc_id", F.array_distinct(F.transform(longest, lambda x: x["label"])).alias("more"),
+        F.array_max(F.transform("spans", lambda x: x["score"])).alias("best"),
+    )
     return phrase_places(docs).join(found, "doc_id", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base_labels", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base_labels", F.coalesce("more", F.array().cast("array<string>")))), ",").alias("labels"),
