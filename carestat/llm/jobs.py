@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestat.llm import (
-    co_training, decontamination, license_scan, near_duplicates, packing, perplexity, repeated_text, secret_scan, toxicity,
+    byte_bpe, centroids, co_training, decontamination, filter_audit, license_scan, near_duplicates, packing, perplexity,
+    repeated_text, secret_scan, toxicity,
 )
 
 
@@ -74,3 +75,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
     return packing.packed_sequences(table(spark, data_dir, "documents"), capacity=2048)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they could run in."""
+    return filter_audit.filter_audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the bytes they decode to."""
+    return byte_bpe.digests(byte_bpe.encoded(table(spark, data_dir, "documents")))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all embedding vectors after ten rounds."""
+    return centroids.centroid_clusters(table(spark, data_dir, "embeddings"))
