@@ -1,12 +1,14 @@
 """Record linkage against a brute-force Python version on the small tables, plus hand-made cases."""
 
 import os
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from carestat.operators import agreement
 from carestat.operators import linkage as lk
 from carestat.plans import linkage as plan
 from tests.conftest import SF_TINY
@@ -78,6 +80,10 @@ def test_scores_equal_brute_force(spark, brute):
     got = {(r.child_id_a, r.child_id_b): tuple(r[f] for f in lk.FIELDS)
            for r in plan.match_pairs(spark, SF_TINY, threshold=0, tile_size=5).collect()}
     assert got == pairs
+    for threshold in (2, 3, 5):
+        got = {(r.child_id_a, r.child_id_b): tuple(r[f] for f in lk.FIELDS)
+               for r in plan.match_pairs(spark, SF_TINY, threshold=threshold).collect()}
+        assert got == {pair: feats for pair, feats in pairs.items() if sum(feats) >= threshold}
     dist = {r.score: r.pairs for r in plan.score_distribution(spark, SF_TINY).collect()}
     assert dist == dict(Counter(sum(f) for f in pairs.values()))
 
@@ -150,3 +156,71 @@ def test_badly_ordered_chain_is_one_component(spark):
     edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(5000, 5001)], "src long, dst long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert found == {**{i: min(ids) for i in ids}, 5000: 5000, 5001: 5000}
+
+
+def _crowded_records(spark):
+    """Made-up records: half without a birth date or under a placeholder, with names that differ by a few letters."""
+    pick = random.Random(4)
+    names = ["Ann", "Annabella", "Annabela", "Anabella", "Li", "Maximiliana Rosa", "Maximilianna Rosa", "Maximilana Rosas",
+             "Wolfeschlegelsteinhausenberger", "Wolfeschlegelsteinhausnberger", "Wolfschlegelsteinhausenbergerr", ""]
+    dates = ["", "1900-01-01", "1900-01-01", "2016-03-09", "2016-03-10", "2016-03-11", "2019-12-31"]
+    rows = [
+        (f"c{i:03d}", pick.choice(dates), pick.choice(["", "1234567890", "1234567891", f"{i:010d}"]), pick.choice(["", "7-1", f"7-{i}"]),
+         pick.choice(names[:-1]), pick.choice(names), pick.choice(names[:-1]))
+        for i in range(220)
+    ]
+    return spark.createDataFrame(rows, "child_id string, birthdate string, sasid string, unique_id string, "
+                                       "first_name string, middle_name string, last_name string")
+
+
+def test_crowded_blocks_equal_scoring_every_pair(spark):
+    records = _crowded_records(spark)
+    scored = [tuple(r) for r in lk.score_pairs(lk.candidate_pairs(records)).collect()]
+    assert dict(map(tuple, agreement.score_counts(records).collect())) == dict(Counter(r[-1] for r in scored))
+    for threshold in (2, 3, 4):
+        matches = {r for r in scored if r[-1] >= threshold}
+        found = [tuple(r) for r in agreement.matching_pairs(records, threshold).collect()]
+        assert len(found) == len(matches) and set(found) == matches
+        links = {(r[0], r[1]) for r in agreement.links(records, threshold).select("child_id_a", "child_id_b").collect()}
+        assert {tuple(sorted(link)) for link in links} <= {r[:2] for r in matches}
+        assert _groups_of(links) == _groups_of({r[:2] for r in matches})
+
+
+def _groups_of(links):
+    root = {x: x for link in links for x in link}
+
+    def find(x):
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    for a, b in links:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    return {x: find(x) for x in root}
+
+
+def test_similar_texts_of_every_length(spark):
+    # Made-up texts: words of 1 to 60 letters, each also with one to nine letters changed, added or left out.
+    pick = random.Random(9)
+    texts = set()
+    for size in [*range(1, 31), 41, 60]:
+        word = [pick.choice("abc") for _ in range(size)]
+        for edits in range(10):
+            changed = list(word)
+            for _ in range(edits):
+                at = pick.randrange(len(changed) + 1)
+                changed[at : at + pick.randint(0, 1)] = pick.choice(["", "a", "b"])
+            texts.add("".join(changed))
+    texts = sorted(texts - {""})
+    for field, name in enumerate(agreement.NAMED):
+        if name in ("sasid", "last_name"):
+            values = spark.createDataFrame([(field, t) for t in texts], "field int, value string")
+            expected = {(a, b) for a in texts for b in texts if a != b and _sim(a, b) >= lk.THRESHOLDS[name]}
+            found = [(r["value"], r["near"]) for r in agreement.similar_texts(values).collect()]
+            assert set(found) == expected and len(found) == len(expected)
+
+
+def test_no_records(spark):
+    none = _crowded_records(spark).where("false")
+    assert agreement.score_counts(none).count() == agreement.matching_pairs(none, 3).count() == agreement.links(none, 3).count() == 0
