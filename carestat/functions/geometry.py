@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BOUNDARY_EPS = 1e-9
+EDGES = "array<struct<ax:double,ay:double,bx:double,by:double>>"
 
 
 def ring_signed_area_sql(ring: str) -> str:
@@ -44,17 +45,6 @@ def _edge_list_sql(ring: str) -> str:
             f"'ax', {ring}[i].x, 'ay', {ring}[i].y, 'bx', {ring}[i + 1].x, 'by', {ring}[i + 1].y))")
 
 
-def prepare(geometry: str) -> Column:
-    """Geometry as parts of ``struct(outer: edges, holes: array<edges>)``, built once per area.
-
-    An edge is ``struct(ax, ay, bx, by)``. Point tests read edges directly.
-    """
-    return F.expr(
-        f"transform({geometry}, part -> named_struct('outer', {_edge_list_sql('part[0]')}, "
-        f"'holes', transform(slice(part, 2, greatest(size(part) - 1, 0)), h -> {_edge_list_sql('h')})))"
-    )
-
-
 def _on_edges_sql(edges: str, px: str, py: str, eps: float) -> str:
     return (
         f"exists({edges}, e -> abs((e.bx - e.ax) * ({py} - e.ay) - (e.by - e.ay) * ({px} - e.ax)) <= "
@@ -64,27 +54,81 @@ def _on_edges_sql(edges: str, px: str, py: str, eps: float) -> str:
     )
 
 
-def _inside_edges_sql(edges: str, px: str, py: str) -> str:
-    return (
-        f"(aggregate({edges}, 0, (acc, e) -> acc + CASE WHEN (e.ay > {py}) <> (e.by > {py}) AND "
-        f"{px} < (e.bx - e.ax) * ({py} - e.ay) / (e.by - e.ay) + e.ax THEN 1 ELSE 0 END) % 2 = 1)"
-    )
+def edges(ring: str) -> Column:
+    """The edges ``struct(ax, ay, bx, by)`` of a closed ring."""
+    return F.expr(_edge_list_sql(ring))
 
 
-def covers_prepared(prepared: str, px: str, py: str, eps: float = BOUNDARY_EPS) -> Column:
-    """A prepared geometry covers the point: in or on some part's outer ring, not strictly in a hole."""
-    outer = f"({_on_edges_sql('p.outer', px, py, eps)} OR {_inside_edges_sql('p.outer', px, py)})"
-    hole = f"exists(p.holes, h -> {_inside_edges_sql('h', px, py)} AND NOT {_on_edges_sql('h', px, py, eps)})"
-    return F.expr(f"exists({prepared}, p -> {outer} AND NOT {hole})")
+# A ring seen from a grid cell. A cell's reference point lies off its centre, where no vertex is likely to be.
+_ACROSS, _UP = 0.6180339887498949, 0.41421356237309515
 
 
-def bbox(geometry: str) -> Column:
-    """Struct of min/max x and y over every vertex of the geometry."""
-    pts = f"flatten(flatten({geometry}))"
-    return F.expr(
-        f"named_struct('xmin', array_min(transform({pts}, p -> p.x)), 'xmax', array_max(transform({pts}, p -> p.x)), "
-        f"'ymin', array_min(transform({pts}, p -> p.y)), 'ymax', array_max(transform({pts}, p -> p.y)))"
-    )
+def _reference(cx: str, cy: str, cell: float) -> tuple[str, str]:
+    return f"(({cx} + {_ACROSS}D) * {cell}D)", f"(({cy} + {_UP}D) * {cell}D)"
+
+
+def _slack(cell: float) -> str:
+    """So far around a cell an edge still counts as its own: rounding, and the tolerance of points on an edge."""
+    return f"{2 * BOUNDARY_EPS + 1e-6 * cell}D"
+
+
+def _cell_range(low: str, high: str, cell: float) -> str:
+    return f"sequence(floor(({low} - {_slack(cell)}) / {cell}D), floor(({high} + {_slack(cell)}) / {cell}D))"
+
+
+def edge_rows(e: str, cell: float) -> Column:
+    """Rows of grid cells that an edge touches."""
+    return F.expr(_cell_range(f"least({e}.ay, {e}.by)", f"greatest({e}.ay, {e}.by)", cell))
+
+
+def edge_cells(e: str, cy: str, cell: float) -> Column:
+    """Cells of the row ``cy`` that an edge touches."""
+    low = f"greatest(least({e}.ay, {e}.by), {cy} * {cell}D - {_slack(cell)})"
+    high = f"least(greatest({e}.ay, {e}.by), ({cy} + 1) * {cell}D + {_slack(cell)})"
+    a, b = (f"if({e}.ay = {e}.by, {e}.{end}, {_x_at(e, y)})" for end, y in (("ax", low), ("bx", high)))
+    return F.expr(_cell_range(f"least({a}, {b})", f"greatest({a}, {b})", cell))
+
+
+def _x_at(e: str, y: str) -> str:
+    return f"(({e}.bx - {e}.ax) * ({y} - {e}.ay) / nullif({e}.by - {e}.ay, 0D) + {e}.ax)"
+
+
+def _y_at(e: str, x: str) -> str:
+    return f"(({e}.by - {e}.ay) * ({x} - {e}.ax) / nullif({e}.bx - {e}.ax, 0D) + {e}.ay)"
+
+
+def reference_crossings(e: str, cell: float) -> Column:
+    """``struct(cy, x)``: where an edge crosses the lines through the reference points of each row of cells."""
+    rows = _cell_range(f"least({e}.ay, {e}.by)", f"greatest({e}.ay, {e}.by)", cell)
+    y = _reference("0", "cy", cell)[1]
+    return F.expr(f"transform(filter({rows}, cy -> ({e}.ay > {y}) <> ({e}.by > {y})), cy -> named_struct('cy', cy, 'x', {_x_at(e, y)}))")
+
+
+def crossing_cells(crossings: str, cell: float) -> Column:
+    """Cells of a row from a ring's first crossing of its line to the last."""
+    return F.expr(_cell_range(f"array_min({crossings})", f"array_max({crossings})", cell))
+
+
+def reference_inside(crossings: str, cx: str, cell: float) -> Column:
+    """Whether a ring with these crossings holds the cell's reference point."""
+    return F.expr(f"size(filter({crossings}, x -> x > {_reference(cx, '0', cell)[0]})) % 2 = 1")
+
+
+def covered(rings: str, px: str, py: str, cx: str, cy: str, cell: float, eps: float = BOUNDARY_EPS) -> Column:
+    """Rings of an area, as cut to the point's cell, cover it: in or on some outer ring, not strictly in its holes.
+
+    Whether a point is inside a ring is known for the reference point, and changes with
+    every edge crossed on the way: up or down to the point's height, then across. Both
+    ways treat a vertex at the point's own height as below it.
+    """
+    rx, ry = _reference(cx, cy, cell)
+    across = f"(e.ay > {py}) <> (e.by > {py}) AND ({px} < {_x_at('e', py)}) <> ({rx} < {_x_at('e', py)})"
+    up = f"(e.ax > {rx}) <> (e.bx > {rx}) AND ({_y_at('e', rx)} <= {py}) <> ({_y_at('e', rx)} <= {ry})"
+    inside = f"aggregate(r.edges, r.inside, (known, e) -> (known <> ({across})) <> ({up}))"
+    on = _on_edges_sql("r.edges", px, py, eps)
+    outer = f"exists({rings}, r -> r.ring = 0 AND r.part = p AND ({on} OR {inside}))"
+    hole = f"exists({rings}, r -> r.ring > 0 AND r.part = p AND {inside} AND NOT {on})"
+    return F.expr(f"exists(array_distinct({rings}.part), p -> {outer} AND NOT {hole})")
 
 
 def multipolygon_wkt(geometry: str) -> Column:
@@ -162,20 +206,3 @@ def polygon_wkt_of_largest(geometry: str) -> Column:
     part = f"element_at({geometry}, CAST(array_position({areas}, array_max({areas})) AS INT))"
     ring = "concat('(', array_join(transform(r, v -> concat_ws(' ', CAST(v.x AS STRING), CAST(v.y AS STRING))), ', '), ')')"
     return F.expr(f"concat('POLYGON (', array_join(transform({part}, r -> {ring}), ', '), ')')")
-
-
-def edges_touch_cell(prepared: str, x0: str, y0: str, x1: str, y1: str) -> Column:
-    """True when any edge of any ring of the prepared geometry meets the closed cell [x0,x1]×[y0,y1].
-
-    A segment misses the cell when their boxes do not overlap, or when all four
-    cell corners lie strictly on one side of the segment's line.
-    """
-    corner = "((e.bx - e.ax) * ({cy} - e.ay) - (e.by - e.ay) * ({cx} - e.ax))"
-    c = [corner.format(cx=x, cy=y) for x, y in ((x0, y0), (x1, y0), (x0, y1), (x1, y1))]
-    same_side = f"(({c[0]} > 0 AND {c[1]} > 0 AND {c[2]} > 0 AND {c[3]} > 0) OR ({c[0]} < 0 AND {c[1]} < 0 AND {c[2]} < 0 AND {c[3]} < 0))"
-    overlap = (f"greatest(e.ax, e.bx) >= {x0} AND least(e.ax, e.bx) <= {x1} AND "
-               f"greatest(e.ay, e.by) >= {y0} AND least(e.ay, e.by) <= {y1}")
-    touches = f"exists(edges, e -> {overlap} AND NOT {same_side})"
-    return F.expr(
-        f"exists({prepared}, p -> exists(concat(array(p.outer), p.holes), edges -> {touches}))"
-    )

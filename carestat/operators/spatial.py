@@ -2,8 +2,8 @@
 projected centroids and boundary tables.
 
 Point-in-polygon runs as a grid-cell equi join: each area is listed under the grid
-cells its bounding box touches, each point under its one cell, and only pairs that
-share a cell go through the exact test. The work is proportional to points times
+cells it reaches into with the piece of its border there, each point under its one
+cell, and only pairs that share a cell go through the exact test. The work is proportional to points times
 areas per cell, never points times all areas, and Spark is free to pick a
 broadcast or a sort-merge join for the cell table at run time.
 """
@@ -30,41 +30,58 @@ def parse_point(location: str = "match_location"):
 
 
 def area_cells(areas: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """Areas listed under every grid cell their bounding box touches, with the cell's status.
+    """``cx, cy, level, geo_id, rings``: areas listed under every grid cell they reach into.
 
-    A cell that no edge of the area meets lies wholly inside or wholly outside it:
-    inside cells are marked ``interior`` (their points need no exact test) and
-    outside cells are dropped. Cells crossed by an edge are ``boundary`` cells.
-    This is computed once per (area, cell), on the boundary side of the join.
+    Each edge goes to the cells it passes through, so a cell holds only its own piece
+    of a border, however long the border is. What lies beyond is one bit per ring:
+    whether the cell's reference point is inside. It comes from where the ring crosses
+    the line through the reference points of a row of cells. A cell that no edge passes
+    is wholly inside or outside a ring; it is listed if it is inside.
+
+    Repeated rows of an area count once. Areas without geometry have no cells.
     """
-    slack = 1e-6  # an edge along a cell's side touches both cells, however their corners round
-    box = areas.select("level", "geo_id", geo.prepare("geometry").alias("edges"), geo.bbox("geometry").alias("bbox"))
-    cx = F.sequence(F.floor(F.col("bbox.xmin") / cell), F.floor(F.col("bbox.xmax") / cell))
-    cy = F.sequence(F.floor(F.col("bbox.ymin") / cell), F.floor(F.col("bbox.ymax") / cell))
-    cells = box.select("*", F.explode(cx).alias("cx")).select("*", F.explode(cy).alias("cy")).select(
-        "*", ((F.col("cx") - slack) * cell).alias("x0"), ((F.col("cx") + 1 + slack) * cell).alias("x1"),
-        ((F.col("cy") - slack) * cell).alias("y0"), ((F.col("cy") + 1 + slack) * cell).alias("y1"))
-    touched = cells.withColumn("boundary", geo.edges_touch_cell("edges", "x0", "y0", "x1", "y1"))
-    centre_in = geo.covers_prepared("edges", "((x0 + x1) / 2D)", "((y0 + y1) / 2D)")
-    return touched.where(F.col("boundary") | centre_in).select(
-        "level", "geo_id", F.when(F.col("boundary"), F.col("edges")).alias("edges"), "bbox", "cx", "cy", "boundary")
+    ring = ["level", "geo_id", "shape", "part", "ring"]
+    edges = (
+        areas.select("level", "geo_id", "geometry").distinct()
+        .select("level", "geo_id", F.xxhash64("geometry").alias("shape"), F.posexplode("geometry").alias("part", "rings"))
+        .select("level", "geo_id", "shape", "part", F.posexplode("rings").alias("ring", "points"))
+        .where("size(points) > 1").select(*ring, F.explode(geo.edges("points")).alias("e"))
+    )
+    passed = edges.select(*ring, "e", F.explode(geo.edge_rows("e", cell)).alias("cy")).select(
+        *ring, "e", "cy", F.explode(geo.edge_cells("e", "cy", cell)).alias("cx")
+    ).groupBy(*ring, "cy", "cx").agg(F.collect_list("e").alias("edges"))
+    lines = edges.select(*ring, F.explode(geo.reference_crossings("e", cell)).alias("c")).groupBy(
+        *ring, F.col("c.cy").alias("cy")
+    ).agg(F.collect_list("c.x").alias("crossings"))
+    crossed = passed.join(lines, [*ring, "cy"], "left").select(
+        *ring, "cx", "cy", F.coalesce(geo.reference_inside("crossings", "cx", cell), F.lit(False)).alias("inside"), "edges"
+    )
+    within = lines.select("*", F.explode(geo.crossing_cells("crossings", cell)).alias("cx")).where(
+        geo.reference_inside("crossings", "cx", cell)
+    ).join(passed, [*ring, "cy", "cx"], "left_anti").select(
+        *ring, "cx", "cy", F.lit(True).alias("inside"), F.array().cast(geo.EDGES).alias("edges")
+    )
+    return crossed.unionByName(within).groupBy("cx", "cy", "level", "geo_id", "shape").agg(
+        F.collect_list(F.struct("part", "ring", "inside", "edges")).alias("rings")
+    ).drop("shape")
 
 
-def locate_points(points: DataFrame, areas: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """``(lon, lat, level, geo_id)`` for every area that covers each distinct point.
+def locate_in_cells(points: DataFrame, cells: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+    """``(lon, lat, level, geo_id)`` for every area that covers each distinct point; ``cells`` from ``area_cells``.
 
-    A point in an interior cell of an area is inside it; a point in a boundary cell
-    gets the exact test. A point on a shared border is covered by every area it
-    touches, so it can get several rows for one level.
+    A point on a shared border is covered by every area it touches, so it can get
+    several rows for one level.
     """
     pts = points.select("lon", "lat").where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).distinct()
     pts = pts.withColumn("cx", F.floor(F.col("lon") / cell)).withColumn("cy", F.floor(F.col("lat") / cell))
-    cand = pts.join(area_cells(areas, cell), ["cx", "cy"])
-    inside = ~F.col("boundary") | (
-        (F.col("lon") >= F.col("bbox.xmin")) & (F.col("lon") <= F.col("bbox.xmax"))
-        & (F.col("lat") >= F.col("bbox.ymin")) & (F.col("lat") <= F.col("bbox.ymax"))
-        & geo.covers_prepared("edges", "lon", "lat"))
-    return cand.where(inside).select("lon", "lat", "level", "geo_id")
+    return pts.join(cells, ["cx", "cy"]).where(geo.covered("rings", "lon", "lat", "cx", "cy", cell)).select(
+        "lon", "lat", "level", "geo_id"
+    )
+
+
+def locate_points(points: DataFrame, areas: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+    """``(lon, lat, level, geo_id)`` for every area that covers each distinct point; see ``locate_in_cells``."""
+    return locate_in_cells(points, area_cells(areas, cell), cell)
 
 
 def active_children(child_record: DataFrame, household: DataFrame) -> DataFrame:
@@ -82,31 +99,34 @@ def active_children(child_record: DataFrame, household: DataFrame) -> DataFrame:
     )
 
 
-def assign_areas(responses: DataFrame, children: DataFrame, areas: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+def assign_areas(responses: DataFrame, children: DataFrame, areas: DataFrame, cell: float = DEFAULT_CELL,
+                 cells: DataFrame | None = None) -> DataFrame:
     """Distinct ``child_id`` and the four area ids of each geocoder answer of an active child.
 
     For ``No_Match`` answers the town comes from the family's town name instead,
-    never from the undefined area.
+    never from the undefined area. Jobs that call this repeatedly pass the areas'
+    ``cells``, worked out once.
     """
     answers = responses.distinct().select("child_id", "range_match_indicator", *parse_point())
     answers = answers.join(children.select("child_id", F.col("town").alias("family_town")), "child_id")
     # Points are located straight from the stored answers, so the answer-side joins run once.
     points = responses.select(*parse_point())
-    found = locate_points(points, areas, cell).groupBy("lon", "lat").agg(
+    found = locate_in_cells(points, area_cells(areas, cell) if cells is None else cells, cell).groupBy("lon", "lat").agg(
         *[F.collect_set(F.when(F.col("level") == lv, F.col("geo_id"))).alias(lv) for lv in LEVELS]
     )
-    out = answers.join(found, ["lon", "lat"], "left")
+    # Answers without a point would all meet under one key, so they skip the join.
+    out = answers.where("lon is not null").join(found, ["lon", "lat"], "left").unionByName(
+        answers.where("lon is null"), allowMissingColumns=True
+    )
     for level in LEVELS:
         out = out.select("*", F.explode_outer(F.col(level)).alias(f"{level}_geo_id")).drop(level)
     towns = areas.where((F.col("level") == "town") & (F.col("name") != UNDEFINED_AREA)).select(
         F.lower(F.col("name")).alias("town_key"), F.col("geo_id").alias("fallback_town")
     )
-    out = out.withColumn(
-        "town_key", F.when(F.col("range_match_indicator") == "No_Match", F.lower(F.trim(F.col("family_town"))))
-    ).join(towns, "town_key", "left")
-    town = F.when(F.col("range_match_indicator") == "No_Match", F.col("fallback_town")).otherwise(F.col("town_geo_id"))
-    return out.select(
-        "child_id", town.alias("town_geo_id"), "senate_geo_id", "house_geo_id", "block_group_geo_id"
+    unmatched = F.col("range_match_indicator") == "No_Match"
+    by_name = out.where(unmatched).withColumn("town_key", F.lower(F.trim("family_town"))).join(towns, "town_key", "left")
+    return by_name.withColumn("town_geo_id", F.col("fallback_town")).select("child_id", *[f"{lv}_geo_id" for lv in LEVELS]).unionByName(
+        out.where(~F.coalesce(unmatched, F.lit(False))).select("child_id", *[f"{lv}_geo_id" for lv in LEVELS])
     ).distinct()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carestat.operators import snapshots as snap
 from carestat.operators import spatial
 from carestat.sources.tables import SCHEMAS, Tables
+from carestat.storage import stored
 from carestat.streaming import store
 
 SNAPSHOT_STREAM_COLUMNS = ["funding_id", "enrollment_id", "source_child_id", "site_id", "funding_source",
@@ -141,10 +142,11 @@ def start_geocode_assignment(spark: SparkSession, data_dir: str, source: str, st
     t = Tables(spark, data_dir)
     children = spatial.active_children(t.child_record, t.household)
     areas = t.area_boundary
+    cells = stored(spatial.area_cells(areas, cell))  # once for all batches
     arrivals = read_arrivals(spark, source, "geocode_response", files_per_batch, table_file)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(spatial.assign_areas(batch, children, areas, cell), batch_id, store_path)
+        store.write_batch(spatial.assign_areas(batch, children, areas, cell, cells), batch_id, store_path)
 
     return _run(arrivals.writeStream.foreachBatch(upsert), checkpoint, available_now)
 

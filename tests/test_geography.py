@@ -1,6 +1,8 @@
 """Area assignment and boundary operators against brute-force Python geometry."""
 
+import math
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -181,3 +183,35 @@ def test_points_on_borders_along_grid_lines_belong_to_both_areas(spark):
     points = spark.createDataFrame([(x, 0.105) for x in cuts[1:-1]], "lon double, lat double")
     found = {(r["lon"], r["geo_id"]) for r in locate_points(points, areas).collect()}
     assert found == {(x, str(k + i)) for k, x in enumerate(cuts[1:-1]) for i in (0, 1)}
+
+
+def test_random_shapes_equal_brute_force(spark):
+    """Jagged rings with holes on a coarse lattice: many points lie on borders, vertices and in line with edges."""
+    pick = random.Random(11)
+
+    def ring(cx, cy, radius, corners):
+        turns = sorted(pick.random() for _ in range(corners))
+        reach = [radius * pick.uniform(0.4, 1) for _ in turns]
+        pts = [(round(cx + r * math.cos(2 * math.pi * t), 1), round(cy + r * math.sin(2 * math.pi * t), 1)) for t, r in zip(turns, reach)]
+        return [{"x": x, "y": y} for x, y in [*pts, pts[0]]]
+
+    shapes = [
+        [[ring(0.0, 0.0, 3.0, 14), ring(0.0, 0.0, 0.8, 5)], [ring(5.0, 1.0, 1.0, 4)]] if i % 2 else [[ring(0.5, -0.5, 4.0, 40)]]
+        for i in range(8)
+    ]
+    rows = [("town", str(i), shape) for i, shape in enumerate(shapes)]
+    areas = spark.createDataFrame(rows + rows[:2] + [("town", "none", None), ("town", "empty", [[]])],
+                                  "level string, geo_id string, geometry array<array<array<struct<x:double,y:double>>>>")
+    points = [(x / 20, y / 20) for x in range(-90, 130, 3) for y in range(-90, 80, 2)]
+    found = spatial.locate_points(spark.createDataFrame(points, "lon double, lat double"), areas, cell=0.7).collect()
+    got = {(r["lon"], r["lat"], r["geo_id"]) for r in found}
+    assert len(got) == len(found)
+    assert got == {(x, y, str(i)) for x, y in points for i, shape in enumerate(shapes) if _covers(shape, x, y)}
+
+
+def test_cells_hold_only_their_piece_of_a_border(spark):
+    circle = [{"x": math.cos(2 * math.pi * i / 2000), "y": math.sin(2 * math.pi * i / 2000)} for i in range(2000)]
+    areas = spark.createDataFrame([("town", "A", [[[*circle, circle[0]]]])],
+                                  "level string, geo_id string, geometry array<array<array<struct<x:double,y:double>>>>")
+    sizes = spatial.area_cells(areas, cell=0.1).selectExpr("aggregate(rings, 0, (n, r) -> n + size(r.edges)) AS n")
+    assert sizes.agg(F.max("n")).first()[0] < 60
