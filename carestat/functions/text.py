@@ -81,9 +81,9 @@ def household_size(c: Column) -> Column:
 
 
 def suppressed_count(c: Column) -> Column:
-    """Published counts: ``*`` markers removed; blank, ``-`` and missing become 0."""
-    t = F.trim(F.replace(c.cast("string"), F.lit("*"), F.lit("")))
-    return F.coalesce(F.when(~t.isin("", "-"), t.try_cast("double")), F.lit(0.0))
+    """Published counts: ``*`` markers and thousands commas removed; blank, ``-`` and missing become 0, other text null."""
+    t = F.trim(F.translate(c.cast("string"), "*,", ""))
+    return F.when(c.isNull() | t.isin("", "-"), 0.0).otherwise(t.try_cast("double"))
 
 
 def birth_month(c: Column, formats: tuple[str, ...] = ("yyyy-MM-dd", "M/d/yyyy", "M/d/yy")) -> Column:

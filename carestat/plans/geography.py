@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carestat.operators import spatial
 from carestat.plans.enrollment import BACKFILL_END, BACKFILL_START, enrollment_snapshot_backfill
+from carestat.sources.delimited import BATCH_FORMAT, write_batches
 from carestat.sources.sinks import write_table
 from carestat.sources.tables import Tables
 
@@ -41,30 +42,25 @@ def geocode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_geocode_batches(spark: SparkSession, data_dir: str, out_dir: str,
                         max_rows: int = MAX_BATCH_ROWS) -> DataFrame:
-    """Write headerless CSV upload files of at most ``max_rows`` rows, then check every file.
+    """Write headerless CSV upload files of at most ``max_rows`` rows, check them and return the rows as written."""
+    write_batches(geocode_batches(spark, data_dir), out_dir, max_rows)
+    return checked_batches(spark, out_dir, max_rows)
 
-    A file with a row count over the limit, or a row that does not read back as
-    exactly five fields, fails the job with the offending file names. Returns the
-    rows as written (read back from the files).
-    """
-    rows = geocode_batches(spark, data_dir)
-    keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    (rows.write.mode("overwrite").option("maxRecordsPerFile", max_rows).option("header", "false")
-     .options(**keep_spaces).csv(out_dir))
-    schema = "child_id string, address string, city string, state string, zip_code string, extra string"
-    back = (
-        spark.read.schema(schema).option("header", "false").option("multiLine", "true").options(**keep_spaces)
-        .csv(out_dir)
+
+def checked_batches(spark: SparkSession, path: str, max_rows: int = MAX_BATCH_ROWS) -> DataFrame:
+    """The rows of upload files; an error names every file with too many rows or a row without exactly five fields."""
+    schema = ", ".join(f"{c} string" for c in [*BATCH_COLUMNS, "malformed"])
+    rows = (
+        spark.read.schema(schema).options(**BATCH_FORMAT, columnNameOfCorruptRecord="malformed", multiLine="true").csv(path)
         .withColumn("file", F.input_file_name())
     )
-    bad = back.groupBy("file").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("extra").isNotNull() | F.col("child_id").isNull()).alias("bad")
+    bad = rows.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("malformed").isNotNull() | F.col("child_id").isNull()).alias("bad")
     ).where((F.col("n") > max_rows) | (F.col("bad") > 0))
-    failures = bad.collect()
-    if failures:
-        names = ", ".join(os.path.basename(r["file"]) for r in failures)
+    names = ", ".join(os.path.basename(r["file"]) for r in bad.orderBy("file").collect())
+    if names:
         raise ValueError(f"geocoder batch files failed the shape check: {names}")
-    return back.drop("extra", "file")
+    return rows.select(*BATCH_COLUMNS)
 
 
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

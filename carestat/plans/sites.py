@@ -10,19 +10,21 @@ from carestat.operators import legislators as leg
 from carestat.operators import sites as ops
 from carestat.operators import spatial
 from carestat.plans.enrollment import INCOME_LIMIT_COLUMNS
+from carestat.sources import sheets
+from carestat.sources.sinks import write_table
 from carestat.sources.tables import Tables, sheet_rows
 from carestat.storage import stored
 
 
-def _located_sites(t: Tables, answers: DataFrame) -> DataFrame:
+def _located_sites(t: Tables, answers: DataFrame, sheet: DataFrame | None = None) -> DataFrame:
     """Rows of the site sheet with standard facility codes and coordinates."""
-    sheet = sheet_rows(t.source_sheet, "site_sheet").withColumn(
-        "facility_code", text.facility_code(F.col("facility_code"), ops.FACILITY_CORRECTIONS))
+    sheet = sheet_rows(t.source_sheet, "site_sheet") if sheet is None else sheet
+    sheet = sheet.withColumn("facility_code", text.facility_code(F.col("facility_code"), ops.FACILITY_CORRECTIONS))
     return ops.geocode_with_fallback(sheet, ops.newest_address_answers(answers))
 
 
-def _sites_with_legislators(t: Tables) -> DataFrame:
-    return leg.attach_legislators(_located_sites(t, t.lookup_answer), t.lookup_answer)
+def _sites_with_legislators(t: Tables, sheet: DataFrame | None = None) -> DataFrame:
+    return leg.attach_legislators(_located_sites(t, t.lookup_answer, sheet), t.lookup_answer)
 
 
 def geocode_sites_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +45,31 @@ def site_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.site_directory(_sites_with_legislators(Tables(spark, data_dir)))
 
 
+def _income_limits(t: Tables) -> DataFrame:
+    return sheet_rows(t.source_sheet, "income_limit").groupBy("family_size").agg(
+        *[F.min_by(c, "sheet_row").alias(c) for c in INCOME_LIMIT_COLUMNS[1:]])
+
+
 def student_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student sheet without personal data, with income limits and the site's legislators."""
     t = Tables(spark, data_dir)
-    limits = sheet_rows(t.source_sheet, "income_limit").groupBy("family_size").agg(
-        *[F.min_by(c, "sheet_row").alias(c) for c in INCOME_LIMIT_COLUMNS[1:]])
-    return ops.student_roster(sheet_rows(t.source_sheet, "student_sheet"), limits,
+    return ops.student_roster(sheet_rows(t.source_sheet, "student_sheet"), _income_limits(t),
                               leg.legislators_by_facility(_sites_with_legislators(t)))
 
 
+def run_sheet_files(spark: SparkSession, data_dir: str, student_file: str, site_file: str, out_dir: str) -> None:
+    """Write ``student_roster`` and ``site_directory`` under ``out_dir`` from exported spreadsheets.
+
+    Income limits and stored lookup answers come from the tables of ``data_dir``. The
+    roster carries no personal column.
+    """
+    t = Tables(spark, data_dir)
+    located = stored(_sites_with_legislators(t, sheets.scan_sheet(spark, site_file, sheets.SITE_HEADERS)))
+    students = sheets.scan_sheet(spark, student_file, sheets.STUDENT_HEADERS)
+    write_table(ops.site_directory(located), f"{out_dir}/site_directory")
+    write_table(ops.student_roster(students, _income_limits(t), leg.legislators_by_facility(located)), f"{out_dir}/student_roster")
+
+
 def children_by_legislator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Children at the sites of each legislator's district: all, distinct, from the same town, of low income."""
     return ops.children_by_legislator(student_roster(spark, data_dir))
@@ -89,3 +107,8 @@ def boundary_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One geometry table row per area, with its centroid and, for districts, its legislators."""
     t = Tables(spark, data_dir)
     return spatial.boundary_layer_tables(t.area_boundary, sheet_rows(t.source_sheet, "legislator"))
+
+
+def run_boundary_layer_tables(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the geometry tables, one partition per level; a rerun replaces them."""
+    spatial.write_geometry_tables(boundary_layer_tables(spark, data_dir), out_path)

@@ -65,7 +65,10 @@ def write_jdbc(df: DataFrame, schema: T.StructType, url: str, table: str, column
     writer.jdbc(url, table, properties=dict(properties or {}))
 
 
-def write_batches(df: DataFrame, path: str, max_rows: int, header: bool = False) -> None:
-    """Write CSV files of at most ``max_rows`` rows each."""
-    (df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).option("header", str(header).lower())
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+#: Headerless files whose quoted fields may hold quotes, backslashes and outer spaces; reads back as written.
+BATCH_FORMAT = {"header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_batches(df: DataFrame, path: str, max_rows: int) -> None:
+    """Write headerless CSV files of at most ``max_rows`` rows each."""
+    df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).options(**BATCH_FORMAT).csv(path)

@@ -3,9 +3,10 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from carestat.plans import census, enrollment, geography, linkage
+from carestat.plans import census, enrollment, geography, linkage, sites
 from tests.compare import assert_same_rows
 from tests.conftest import SF_TINY
 
@@ -43,6 +44,32 @@ def test_geocode_batches_respect_the_row_limit(spark, tmp_path):
     assert_same_rows(written, geography.geocode_batches(spark, SF_TINY).toPandas())
 
 
+def test_upload_files_of_another_shape_are_rejected(spark, tmp_path):
+    # Made-up addresses with quotes, line breaks and commas, which are no fault.
+    good = '1,"2 ""Old"" Rd, Apt\n3",Alba,CT,06000\n2,,,,\n'
+    files = {"good": good, "short": good + "3,1 Elm,Alba\n", "long": good + "3,1 Elm,Alba,CT,06000,x\n", "many": good * 3}
+    for name, text in files.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"{name}.csv").write_text(text)
+        if name == "good":
+            rows = [tuple(r) for r in geography.checked_batches(spark, str(tmp_path / name), max_rows=5).collect()]
+            assert rows == [("1", '2 "Old" Rd, Apt\n3', "Alba", "CT", "06000"), ("2", None, None, None, None)]
+        else:
+            with pytest.raises(ValueError, match=f"{name}.csv"):
+                geography.checked_batches(spark, str(tmp_path / name), max_rows=5)
+
+
+def test_geometry_tables_are_written_per_level(spark, tmp_path):
+    out = str(tmp_path / "layers")
+    for _ in range(2):
+        sites.run_boundary_layer_tables(spark, SF_TINY, out)
+    back, made = spark.read.parquet(out), sites.boundary_layer_tables(spark, SF_TINY)
+    assert back.count() == made.count() > 0
+    key = ["level", "geo_id", "geometry_wkt", "srid"]
+    assert back.select(*key).exceptAll(made.select(*key)).count() == 0
+    assert back.where("geometry_wkt LIKE 'POLYGON ((%' AND srid = 4269").count() == back.count()
+
+
 def test_dedupe_job_writes_mapping_and_score_counts(spark, tmp_path):
     m, s = str(tmp_path / "map"), str(tmp_path / "scores")
     linkage.run_child_dedupe(spark, SF_TINY, m, s)

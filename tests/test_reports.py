@@ -31,3 +31,12 @@ def test_a_setting_under_two_regulations_keeps_both_columns(spark):
     found = locate_headers(spark.createDataFrame(cells, "file string, sheet long, row long, col long, value string")).collect()
     assert {(r["col"], r["regulation"], r["setting"]) for r in found if r["col"]} == {
         (1, "Licensed", "Center"), (3, "License Exempt", "Center"), (4, "License Exempt", "Home")}
+
+
+def test_published_counts(spark):
+    texts = ["12", " 12* ", "1,204", "*", "-", "", None, "n/a", "1,204.5"]
+    from carestat.functions.text import suppressed_count
+
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r["n"] for r in rows.orderBy("i").select(suppressed_count(rows["t"]).alias("n")).collect()]
+    assert found == [12.0, 12.0, 1204.0, 0.0, 0.0, 0.0, 0.0, None, 1204.5]

@@ -7,6 +7,7 @@ import pytest
 from carestat.operators import legislators as leg
 from carestat.operators.profiles import YEAR_BUILT, YEAR_BUILT_REBASED
 from carestat.plans import census, sites
+from carestat.sources import sheets
 from carestat.sources.tables import SCHEMAS, Tables, sheet_rows
 
 
@@ -125,3 +126,41 @@ def test_bundled_features_equal_a_plain_loop(spark, data_dir):
             want[town, field] = value
     got = {(r.geo_id, r.feature): r.value for r in census.bundle_features(spark, data_dir).collect()}
     assert got == pytest.approx(want)
+
+
+def _as_file(rows, headers, path):
+    """Writes made-up rows as an exported sheet: headers with brackets, line breaks and spaces, columns nobody needs."""
+    import csv
+
+    typed = {h: h for h in headers} | {
+        "Child First Name": "Child First Name ", "SASID if available": "SASID (if available) ",
+        "PROGRAM/SITE/SUBGRANTEE Registry Licensed Name ALL [ECE Division Contact List]":
+            "PROGRAM/SITE/SUBGRANTEE \n(Registry Licensed Name)\n(ALL) [ECE Division Contact List]",
+        "Total All Spaces Sum Spaces Feb 2020": "Total All Spaces (Sum) Spaces Feb 2020", "FACILITY CODE ECIS & PSIS": "FACILITY CODE (ECIS & PSIS)",
+    }
+    with open(path, "w", newline="") as out:
+        writer = csv.writer(out, delimiter="\t")
+        writer.writerow(["", *[typed[h] for h in headers], "Notes", "Notes"])
+        for row in rows:
+            writer.writerow(["x", *[row[c] for c in headers.values()], "a\nb", ""])
+
+
+def test_exported_sheets_give_the_same_tables(spark, folder, tmp_path):
+    source = Tables(spark, folder).source_sheet
+    files = {}
+    for name, headers in (("student_sheet", sheets.STUDENT_HEADERS), ("site_sheet", sheets.SITE_HEADERS)):
+        files[name] = str(tmp_path / f"{name}.tsv")
+        _as_file([r.asDict() for r in sheet_rows(source, name).collect()], headers, files[name])
+    out = str(tmp_path / "out")
+    sites.run_sheet_files(spark, folder, files["student_sheet"], files["site_sheet"], out)
+    for name, job in (("student_roster", sites.student_roster), ("site_directory", sites.site_directory)):
+        expected = job(spark, folder)
+        written = spark.read.parquet(f"{out}/{name}")
+        assert written.columns == expected.columns
+        assert sorted(map(str, written.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_missing_column_is_named(spark, tmp_path):
+    (tmp_path / "s.tsv").write_text("Town Code\tTOWN [ECE]\n1\tAlba\n")
+    with pytest.raises(ValueError, match="ZIP"):
+        sheets.scan_sheet(spark, str(tmp_path / "s.tsv"), sheets.SITE_HEADERS)
