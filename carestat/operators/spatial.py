@@ -29,6 +29,11 @@ def parse_point(location: str = "match_location"):
     return F.when(ok, lon).alias("lon"), F.when(ok, lat).alias("lat")
 
 
+def usable_answer():
+    """Whether the geocoder found the address, with a readable point."""
+    return F.col("range_match_indicator").isin("Match", "Tie") & parse_point()[0].isNotNull()
+
+
 def area_cells(areas: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """``cx, cy, level, geo_id, rings``: areas listed under every grid cell they reach into.
 
@@ -132,10 +137,9 @@ def assign_areas(responses: DataFrame, children: DataFrame, areas: DataFrame, ce
 
 def geocode_backlog(responses: DataFrame, children: DataFrame) -> DataFrame:
     """Active children without a usable answer (Match or Tie with a parsable point), with attempt counts."""
-    lon, lat = parse_point()
     per_child = responses.groupBy("child_id").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max(F.col("range_match_indicator").isin("Match", "Tie") & lon.isNotNull()).alias("usable"),
+        F.max(usable_answer()).alias("usable"),
     )
     return (
         children.select("child_id").join(per_child, "child_id", "left")
@@ -144,11 +148,6 @@ def geocode_backlog(responses: DataFrame, children: DataFrame) -> DataFrame:
     )
 
 
-def upsert_by_key(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key has no new row, plus all new rows: the newest answer per key wins."""
-    return stored.join(new.select(key).distinct(), key, "left_anti").unionByName(new)
-
-
 def largest_polygon(areas: DataFrame) -> DataFrame:
     """Each boundary reduced to its largest part, with the original part count."""
     return areas.select(

@@ -3,13 +3,16 @@ per-town and per-district counts, boundary reductions and centroids."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestat.operators import spatial
+from carestat.operators.snapshots import utc_timestamp
 from carestat.plans.enrollment import BACKFILL_END, BACKFILL_START, enrollment_snapshot_backfill
+from carestat.sources import keyed
 from carestat.sources.delimited import BATCH_FORMAT, write_batches
 from carestat.sources.sinks import write_table
 from carestat.sources.tables import Tables
@@ -69,9 +72,15 @@ def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.geocode_backlog(t.geocode_response, spatial.active_children(t.child_record, t.household))
 
 
-def upsert_geocode_answers(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored answers with every child that has new answers replaced by the new ones."""
-    return spatial.upsert_by_key(stored, new, "child_id")
+def run_geocode_answers(spark: SparkSession, data_dir: str, store_path: str, answered_at: str | dt.datetime) -> None:
+    """Merge a folder's geocoder answers into the stored answers at ``store_path``, one row per child.
+
+    ``answered_at`` (UTC) is when these answers came; the newest answer of a child stays,
+    and of several in one batch a usable one. Running it again changes nothing.
+    """
+    answers = Tables(spark, data_dir).geocode_response.withColumns(
+        {"answered_at": utc_timestamp(answered_at), "usable": F.coalesce(spatial.usable_answer(), F.lit(False))})
+    keyed.upsert(answers, store_path, ["child_id"], ["answered_at", "usable"])
 
 
 def _children_by_area(snapshot: DataFrame, people: DataFrame, id_col: str) -> DataFrame:

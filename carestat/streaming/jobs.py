@@ -2,23 +2,34 @@
 
 Each job reads its arriving table with ``readStream`` (declared schema, Parquet
 files in arrival order), keeps its progress in a checkpoint folder, and writes
-through an idempotent ``foreachBatch`` upsert (see :mod:`carestat.streaming.store`),
+through an idempotent ``foreachBatch`` upsert (see :mod:`carestat.sources.keyed`),
 so a restart from the checkpoint neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestat.operators import snapshots as snap
 from carestat.operators import spatial
+from carestat.session import require_checkpoint_dir
+from carestat.sources import keyed
 from carestat.sources.tables import SCHEMAS, Tables
 from carestat.storage import stored
-from carestat.streaming import store
 
-SNAPSHOT_STREAM_COLUMNS = ["funding_id", "enrollment_id", "source_child_id", "site_id", "funding_source",
-                           "reporting_period", "enrollment_entry", "enrollment_exit"]
+SNAPSHOT_STREAM = ("funding_id long, enrollment_id long, source_child_id string, site_id long, funding_source string, "
+                   "reporting_period date, enrollment_entry date, enrollment_exit date")
+SNAPSHOT_STREAM_COLUMNS = [c.split()[0] for c in SNAPSHOT_STREAM.split(", ")]
+SITE_COUNTS = "site_id long, child_id string, spells long, open_spells long"
+AREA_COLUMNS = ["child_id", "town_geo_id", "senate_geo_id", "house_geo_id", "block_group_geo_id"]
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one streaming run under the session's shared checkpoint folder (a URI)."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int = 1,
@@ -62,13 +73,13 @@ def start_site_counts(spark: SparkSession, source: str, store_path: str, checkpo
     """Start the per-site count stream; updated (site, child) rows are upserted into ``store_path``."""
     counts = site_counts_stream(read_arrivals(spark, source, "enrollment", files_per_batch, table_file))
     builder = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: store.write_batch(batch, batch_id, store_path))
+        lambda batch, batch_id: keyed.upsert(batch.withColumn("batch", F.lit(batch_id)), store_path, ["site_id", "child_id"], ["batch"]))
     return _run(builder, checkpoint, available_now)
 
 
 def site_counts_result(spark: SparkSession, store_path: str) -> DataFrame:
     """Current per-site spells, open spells and distinct children from the upsert store."""
-    per_child = store.latest_by_key(spark, store_path, ["site_id", "child_id"])
+    per_child = keyed.read_keyed(spark, store_path, SITE_COUNTS)
     return per_child.groupBy("site_id").agg(
         F.sum("spells").alias("spells"), F.sum("open_spells").alias("open_spells"),
         F.count(F.lit(1)).alias("children"),
@@ -77,7 +88,7 @@ def site_counts_result(spark: SparkSession, store_path: str) -> DataFrame:
 
 def streaming_site_enrollment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-site count stream over the enrollment table and return its final counts."""
-    run = store.run_folder(spark, "site-counts")
+    run = run_folder(spark, "site-counts")
     out, ckpt = f"{run}/store", f"{run}/checkpoint"
     start_site_counts(spark, data_dir, out, ckpt, table_file=True)
     return site_counts_result(spark, out)
@@ -86,42 +97,69 @@ def streaming_site_enrollment_counts(spark: SparkSession, data_dir: str) -> Data
 # --- current-month snapshot refresh ---------------------------------------------
 
 
+class KeyedTables(Tables):
+    """The tables of a folder, those that grow with the program copied by the key that enrollments lead to."""
+
+    KEYS = {"funding": "enrollmentId", "child_record": "id", "household": "id", "income_determination": "familyId"}
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
+        super().__init__(spark, data_dir)
+        self.folder = folder
+        for name, key in self.KEYS.items():
+            keyed.write_keyed(getattr(self, name), f"{folder}/{name}", [key])
+
+    def _part(self, name: str, keys: DataFrame, column: str) -> DataFrame:
+        wanted = keys.select(F.col(column).alias(self.KEYS[name]))
+        return keyed.read_for(f"{self.folder}/{name}", SCHEMAS[name], wanted, [self.KEYS[name]])
+
+    def beside(self, enrollment: DataFrame) -> Tables:
+        """The tables with, of the copied ones, only the parts that the enrollments' keys lead to."""
+        near = Tables(self.spark, self.data_dir)
+        near.funding = self._part("funding", enrollment, "id")
+        near.child_record = self._part("child_record", enrollment, "childId")
+        children = near.child_record.join(enrollment.select(F.col("childId").alias("id")), "id", "left_semi")
+        for name in ("household", "income_determination"):
+            setattr(near, name, self._part(name, children, "familyId"))
+        return near
+
+
 def start_snapshot_refresh(spark: SparkSession, data_dir: str, source: str, store_path: str, checkpoint: str,
                            month: str, files_per_batch: int = 1, available_now: bool = True,
                            table_file: bool = False):
     """Stream enrollment rows against the static tables and upsert the month's snapshot rows by funding.
 
-    The stream is joined to the static funding, child, family, site and income
-    tables inside each micro-batch, so rows back-loaded for the month are placed
-    as soon as they arrive. An enrollment may arrive again when it is revised: every
+    Each micro-batch is joined to the static tables, so rows back-loaded for the month
+    are placed as soon as they arrive. The large ones are copied by key when the stream
+    starts, and a batch reads only the parts that hold its keys. An enrollment may arrive again when it is revised: every
     funding of an arriving enrollment gets a row, without an enrollment where the month
     does not count it, so that deleted and exited spells leave the snapshot. Of versions
     in one batch, a deleted one counts before others and one with the latest exit before
     open ones.
     """
-    t = Tables(spark, data_dir)
+    tables = KeyedTables(spark, data_dir, run_folder(spark, "static"))
     arrivals = read_arrivals(spark, source, "enrollment", files_per_batch, table_file)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         newest = F.max_by(F.struct("*"), F.struct(F.col("deletedDate").isNotNull(), "exit")).alias("row")
-        arrived = batch.groupBy("id").agg(newest).select("row.*")
+        arrived = stored(batch.groupBy("id").agg(newest).select("row.*"))
+        t = tables.beside(arrived)
         rows = snap.snapshot(t, month, month, enrollment=snap.not_deleted(arrived)).select(*SNAPSHOT_STREAM_COLUMNS)
-        touched = t.funding.join(batch.select(F.col("id").alias("enrollmentId")), "enrollmentId", "left_semi").select(
+        touched = t.funding.join(arrived.select(F.col("id").alias("enrollmentId")), "enrollmentId", "left_semi").select(
             F.col("id").alias("funding_id"))
-        store.write_batch(touched.join(rows, "funding_id", "left"), batch_id, store_path)
+        current = touched.join(rows, "funding_id", "left").withColumn("batch", F.lit(batch_id))
+        keyed.upsert(current, store_path, ["funding_id"], ["batch"])
 
     return _run(arrivals.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def snapshot_refresh_result(spark: SparkSession, store_path: str) -> DataFrame:
     """The month's current snapshot rows from the upsert store, without those that a revision removed."""
-    newest = store.latest_by_key(spark, store_path, ["funding_id"])
-    return newest.where(F.col("enrollment_id").isNotNull()).select(*SNAPSHOT_STREAM_COLUMNS)
+    return keyed.read_keyed(spark, store_path, SNAPSHOT_STREAM).where(F.col("enrollment_id").isNotNull())
 
 
 def streaming_snapshot_refresh(spark: SparkSession, data_dir: str, month: str = "2021-03-01") -> DataFrame:
     """Run the snapshot refresh over the enrollment table; return the current rows by funding."""
-    run = store.run_folder(spark, "snapshot-refresh")
+    run = run_folder(spark, "snapshot-refresh")
     out, ckpt = f"{run}/store", f"{run}/checkpoint"
     start_snapshot_refresh(spark, data_dir, data_dir, out, ckpt, month, table_file=True)
     return snapshot_refresh_result(spark, out)
@@ -136,8 +174,8 @@ def start_geocode_assignment(spark: SparkSession, data_dir: str, source: str, st
     """Assign areas to each arriving batch of geocoder answers.
 
     A child's area rows depend only on its own answers, so each batch's rows are
-    final on arrival; the result is the distinct union of all batches, which a
-    repeated batch cannot change.
+    final on arrival; the store keeps each distinct row once, so a repeated batch
+    changes nothing.
     """
     t = Tables(spark, data_dir)
     children = spatial.active_children(t.child_record, t.household)
@@ -146,14 +184,19 @@ def start_geocode_assignment(spark: SparkSession, data_dir: str, source: str, st
     arrivals = read_arrivals(spark, source, "geocode_response", files_per_batch, table_file)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(spatial.assign_areas(batch, children, areas, cell, cells), batch_id, store_path)
+        keyed.upsert(spatial.assign_areas(batch, children, areas, cell, cells), store_path, AREA_COLUMNS, [])
 
     return _run(arrivals.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
+def geocode_assignment_result(spark: SparkSession, store_path: str) -> DataFrame:
+    """The distinct area rows of all answers so far."""
+    return keyed.read_keyed(spark, store_path, ", ".join(f"{c} string" for c in AREA_COLUMNS))
+
+
 def streaming_geocode_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the answer stream over the stored answers; return the distinct area rows."""
-    run = store.run_folder(spark, "geocode-assignment")
+    run = run_folder(spark, "geocode-assignment")
     out, ckpt = f"{run}/store", f"{run}/checkpoint"
     start_geocode_assignment(spark, data_dir, data_dir, out, ckpt, table_file=True)
-    return store.all_rows(spark, out).distinct()
+    return geocode_assignment_result(spark, out)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from carestat.functions import geometry as geo
 from carestat.operators import spatial
 from carestat.plans import geography as plan
+from carestat.sources import keyed
+from carestat.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
 from tests.conftest import SF_TINY
 
@@ -153,14 +155,34 @@ def test_town_age_counts_add_up_to_town_counts(spark, data_dir):
     assert all(sums[k] >= towns[k] for k in towns)
 
 
-def test_upsert_answers_newest_wins(spark):
-    # Made-up stored and new geocoder answers.
-    cols = "child_id string, input_address string, range_match_indicator string, match_location string"
-    stored = spark.createDataFrame([("a", "1 X", "No_Match", None), ("a", "1 X", "No_Match", None),
-                                    ("b", "2 Y", "Match", "-79.1,33.2")], cols)
-    new = spark.createDataFrame([("a", "1 X", "Match", "-79.0,33.3")], cols)
-    got = sorted(tuple(r) for r in plan.upsert_geocode_answers(stored, new).collect())
-    assert got == [("a", "1 X", "Match", "-79.0,33.3"), ("b", "2 Y", "Match", "-79.1,33.2")]
+def test_stored_answers_keep_the_newest_per_child(spark, tmp_path):
+    # Made-up geocoder answers in three batches; the second comes a second time, after the third.
+    batches = {
+        "a": [("a", "No_Match", None), ("a", "No_Match", None), ("b", "Match", "-79.1,33.2"), ("c", "Match", "-79,33")],
+        "b": [("a", "Match", "-79.0,33.3"), ("a", "No_Match", None)],
+        "c": [("b", "No_Match", None), ("d", "Tie", "bad")],
+    }
+    store = str(tmp_path / "store")
+    schema = SCHEMAS["geocode_response"]
+    for name, rows in batches.items():
+        data = [{"child_id": i, "range_match_indicator": m, "match_location": at} for i, m, at in rows]
+        spark.createDataFrame(data, schema).write.parquet(str(tmp_path / name / "geocode_response.parquet"))
+    for name, day in (("a", 1), ("b", 2), ("c", 3), ("b", 2), ("c", 3)):
+        plan.run_geocode_answers(spark, str(tmp_path / name), store, f"2020-01-0{day}")
+    got = {r["child_id"]: (r["match_location"], r["usable"], r["answered_at"].day) for r in spark.read.parquet(store).collect()}
+    assert got == {"a": ("-79.0,33.3", True, 2), "b": (None, False, 3), "c": ("-79,33", True, 1), "d": ("bad", False, 3)}
+    assert spark.read.parquet(store).count() == 4
+
+
+def test_upsert_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
+    store = str(tmp_path / "store")
+    keyed.upsert(spark.range(1000).selectExpr("id", "0 AS version"), store, ["id"], ["version"])
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(store) for f in names if f.endswith(".parquet")}
+    before = files()
+    keyed.upsert(spark.createDataFrame([(5, 1), (7, 1), (2000, 1)], "id long, version int"), store, ["id"], ["version"])
+    assert len(before - files()) <= 3
+    rows = keyed.read_keyed(spark, store, "id long, version int")
+    assert rows.count() == 1001 and {r["id"] for r in rows.where("version = 1").collect()} == {5, 7, 2000}
 
 
 def test_approximate_children_close_to_exact(spark, data_dir):

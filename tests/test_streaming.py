@@ -97,6 +97,6 @@ def test_geocode_assignment_ignores_repeated_batches(spark, tmp_path):
     pq.write_table(t.slice(0, n // 2), src / "c-repeat.parquet")
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
     jobs.start_geocode_assignment(spark, SF_TINY, str(src), store, ckpt, files_per_batch=1)
-    got = jobs.store.all_rows(spark, store).distinct()
+    got = jobs.geocode_assignment_result(spark, store)
     want = geography.geocode_people(spark, SF_TINY)
     assert_same_rows(got, want.toPandas())
