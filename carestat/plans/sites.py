@@ -34,6 +34,12 @@ def geocode_sites_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame
         "sheet_row", "site_name", "facility_code", "address_used", "latitude", "longitude", "census_town")
 
 
+def located_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the site sheet that the directory lists, with their coordinates."""
+    t = Tables(spark, data_dir)
+    return _located_sites(t, t.lookup_answer).where(F.col("site_name").isNotNull())
+
+
 def attach_legislators(spark: SparkSession, data_dir: str) -> DataFrame:
     """State senator and representative of every site; sites at one point share theirs."""
     return _sites_with_legislators(Tables(spark, data_dir)).select(
