@@ -91,10 +91,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, how: CoTraining = CoTrain
         return docs.select("doc_id", *[F.lit(0.5).alias(c) for c in ("content_score", "metadata_score", "score")], F.lit(True).alias("kept"))
     rows = stored(Pipeline(stages=[hasher, scaler]).fit(rows).transform(rows).select("doc_id", "label", "fold", "text_content", "metadata"))
 
-    def bounded(some: DataFrame) -> DataFrame:
-        return some.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(how.sample)
-
-    taught = stored(bounded(rows.where("label is not null and fold > 0")))
+    taught = stored(rows.where("label is not null and fold > 0").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(how.sample))
     fit = lambda view, more: LogisticRegression(
         featuresCol=view, labelCol="label", probabilityCol=f"p_{view}", rawPredictionCol=f"r_{view}", predictionCol=f"y_{view}", regParam=1e-3, maxIter=50
     ).fit(taught.unionByName(more) if more is not None else taught)
@@ -107,7 +104,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, how: CoTraining = CoTrain
             sure = models[view].transform(rows.where("label is null")).withColumn("label", (p > 0.5).cast("double")).where(
                 F.greatest(p, 1 - p) >= how.sure
             )
-            lent[other] = stored(bounded(sure.select("doc_id", "label", "fold", *views)))
+            lent[other] = stored(sure.select("doc_id", "label", "fold", *views))
         models = {v: fit(v, lent[v]) for v in views}
 
     scored = rows

@@ -27,7 +27,6 @@ class ToxicityRules:
     """
 
     sample: int = 20_000
-    terms: int = 150
     least: int = 5
     ratio: float = 8.0
     edits: int = 1
@@ -39,83 +38,101 @@ class Automaton:
 
     A word is found if it begins with a term, or if it is a whole term of at least
     five bytes but for ``edits`` bytes inserted, left out or changed. Subsets of
-    (trie node, edits so far) become the rows of a transition table, so that a batch
-    of words is matched one character position at a time with array lookups.
+    (trie node, edits so far) are the rows of a transition table, so that a batch of
+    words is matched one character position at a time with array lookups. A transition
+    is worked out when a word first needs it: the table follows the words that occur,
+    not the size of the lexicon, and starts anew when it has ``most`` rows.
     """
 
-    def __init__(self, terms: list[str], edits: int):
-        children: list[dict[int, int]] = [{}]
-        ends: dict[int, int] = {}
-        longest = [0]
+    def __init__(self, terms: list[str], edits: int, most: int = 1 << 18):
+        self.children: list[dict[int, int]] = [{}]
+        self.ends: dict[int, int] = {}
+        self.longest = [0]
+        self.edits, self.terms, self.most = edits, len(terms), most
         for k, term in enumerate(terms):
             at = 0
             for byte in term.encode():
-                if byte not in children[at]:
-                    children[at][byte] = len(children)
-                    children.append({})
-                    longest.append(longest[at] + 1)
-                at = children[at][byte]
-            ends[at] = k
-        alphabet = sorted({b for c in children for b in c})
+                if byte not in self.children[at]:
+                    self.children[at][byte] = len(self.children)
+                    self.children.append({})
+                    self.longest.append(self.longest[at] + 1)
+                at = self.children[at][byte]
+            self.ends[at] = k
+        self.alphabet = [-1, *sorted({b for c in self.children for b in c})]
         self.symbols = np.zeros(256, np.int32)
-        self.symbols[alphabet] = np.arange(1, len(alphabet) + 1)
-
-        def closed(states: dict[int, int]) -> frozenset:
-            """Adds what leaving out bytes reaches; keeps the fewest edits per node."""
-            todo = list(states.items())
-            while todo:
-                node, used = todo.pop()
-                if used < edits:
-                    for after in children[node].values():
-                        if states.get(after, edits + 1) > used + 1:
-                            states[after] = used + 1
-                            todo.append((after, used + 1))
-            return frozenset(states.items())
-
-        def step(state: frozenset, byte: int) -> frozenset:
-            out: dict[int, int] = {}
-            for node, used in state:
-                for label, after in children[node].items():
-                    cost = used + (label != byte)
-                    if cost <= edits and out.get(after, edits + 1) > cost:
-                        out[after] = cost
-                if used < edits and out.get(node, edits + 1) > used + 1:
-                    out[node] = used + 1
-            return closed(out)
+        self.symbols[self.alphabet[1:]] = np.arange(1, len(self.alphabet))
+        self._empty()
 
+    def _empty(self) -> None:
         # Rows 0 and 1 .. n: no way to a find, and a term begun exactly; both stay.
-        n = len(terms)
-        rows = [[k] * (len(alphabet) + 1) for k in range(n + 1)]
-        hits = list(range(n + 1))
-        start = closed({0: 0})
-        ids, queue = {start: n + 1}, [start]
-        for state in queue:
-            row = []
-            for byte in (-1, *alphabet):
-                after = step(state, byte)
-                exact = [ends[node] for node, used in after if not used and node in ends]
-                if exact:
-                    row.append(1 + exact[0])
-                elif not after:
-                    row.append(0)
-                else:
-                    if after not in ids:
-                        ids[after] = n + 1 + len(queue)
-                        queue.append(after)
-                    row.append(ids[after])
-            rows.append(row)
-            near = [ends[node] for node, _ in state if node in ends and longest[node] >= 5]
-            hits.append(n + 1 + min(near) if near else 0)
-        self.start, self.terms = n + 1, n
-        self.table, self.hits = np.array(rows, np.int32), np.array(hits, np.int32)
+        n = self.terms
+        self.table = np.full((2 * n + 64, len(self.alphabet)), -1, np.int32)
+        self.table[: n + 1] = np.arange(n + 1)[:, None]
+        self.hits = np.zeros(len(self.table), np.int32)
+        self.hits[: n + 1] = np.arange(n + 1)
+        self.ids: dict[frozenset, int] = {}
+        self.states: list[frozenset] = []
+        self.start = self._row(self._closed({0: 0}))
+
+    def _row(self, state: frozenset) -> int:
+        """The row of a state; a new one ends in its own misspelled find."""
+        if state not in self.ids:
+            row = self.ids[state] = self.terms + 1 + len(self.states)
+            self.states.append(state)
+            if row == len(self.table):
+                self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
+                self.hits = np.concatenate([self.hits, np.zeros_like(self.hits)])
+            near = [self.ends[node] for node, _ in state if node in self.ends and self.longest[node] >= 5]
+            self.hits[row] = self.terms + 1 + min(near) if near else 0
+        return self.ids[state]
+
+    def _closed(self, states: dict[int, int]) -> frozenset:
+        """Adds what leaving out bytes reaches; keeps the fewest edits per node."""
+        todo = list(states.items())
+        while todo:
+            node, used = todo.pop()
+            if used < self.edits:
+                for after in self.children[node].values():
+                    if states.get(after, self.edits + 1) > used + 1:
+                        states[after] = used + 1
+                        todo.append((after, used + 1))
+        return frozenset(states.items())
+
+    def _step(self, row: int, symbol: int) -> int:
+        out: dict[int, int] = {}
+        for node, used in self.states[row - self.terms - 1]:
+            exact = self.children[node].get(self.alphabet[symbol])
+            if used == self.edits:
+                if exact is not None and out.get(exact, used + 1) > used:
+                    out[exact] = used
+                continue
+            for after in self.children[node].values():
+                cost = used + (after != exact)
+                if out.get(after, self.edits + 1) > cost:
+                    out[after] = cost
+            if out.get(node, self.edits + 1) > used + 1:
+                out[node] = used + 1
+        state = self._closed(out)
+        begun = [self.ends[node] for node, used in state if not used and node in self.ends]
+        return 1 + begun[0] if begun else self._row(state) if state else 0
 
     def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Per word: 0, 1 + term where it begins with the term, or 1 + terms + term where it is misspelled."""
+        if len(self.states) > self.most:
+            self._empty()
         state = np.full(len(starts), self.start, np.int32)
         left, at = np.arange(len(starts)), 0
         while len(left):
             left = left[ends[left] - starts[left] > at]
-            now = self.table[state[left], self.symbols[data[starts[left] + at]]]
+            rows, symbols = state[left], self.symbols[data[starts[left] + at]]
+            now = self.table[rows, symbols]
+            new = now < 0
+            if new.any():
+                for pair in np.unique(rows[new].astype(np.int64) * len(self.alphabet) + symbols[new]).tolist():
+                    row, symbol = divmod(pair, len(self.alphabet))
+                    after = self._step(row, symbol)
+                    self.table[row, symbol] = after
+                now = self.table[rows, symbols]
             state[left] = now
             left, at = left[now > self.terms], at + 1
         return self.hits[state]
@@ -167,7 +184,6 @@ def _finds(docs: DataFrame, terms: list[str], weights: np.ndarray, rules: Toxici
         for batch in batches:
             features, kinds = [], []
             for _, data, offsets in ta.groups(batch.column(1)):
-                data = ta.LOWER[data]
                 starts, ends, first = ta.words(data, offsets, ta.ALPHANUMERIC)
                 finds = automaton.find(data, starts, ends)
                 for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
@@ -184,7 +200,8 @@ def _finds(docs: DataFrame, terms: list[str], weights: np.ndarray, rules: Toxici
                 names=["doc_id", "features", "kinds"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, features array<double>, kinds array<int>")
+    plain = F.regexp_replace(F.lower("text"), "[\u201c\u201d\u201e\u00ab\u00bb]", '"')  # all quotation marks alike
+    return docs.select("doc_id", plain.alias("text")).mapInArrow(run, "doc_id long, features array<double>, kinds array<int>")
 
 
 def learned_terms(labelled: DataFrame, rules: ToxicityRules) -> list[str]:
@@ -199,15 +216,22 @@ def learned_terms(labelled: DataFrame, rules: ToxicityRules) -> list[str]:
     found = (
         terms.groupBy("term").agg(F.sum((F.col("toxic") == 1).cast("int")).alias("bad"), F.sum((F.col("toxic") == 0).cast("int")).alias("good"))
         .where((F.col("bad") >= rules.least) & (odds >= rules.ratio))
-        .orderBy((F.col("bad") * F.log(odds)).desc(), F.length("term"), "term").limit(4 * rules.terms).collect()
+        .orderBy((F.col("bad") * F.log(odds)).desc(), F.length("term"), "term").collect()  # bounded by the labelled sample
     )
-    out: list[str] = []
+    beginnings = lambda term: [term[:n] for n in range(4, len(term) + 1)]
+    going_on: dict[str, list] = {}
+    for row in found:
+        for start in beginnings(row["term"]):
+            going_on.setdefault(start, []).append(row)
+    out: dict[str, None] = {}
+    begun: set[str] = set()
     for row in found:
         # A beginning that nearly always goes on the same way gives way to the longer term, which can be found misspelled.
-        term = max((r["term"] for r in found if r["term"].startswith(row["term"]) and r["bad"] >= 0.9 * row["bad"]), key=len)
-        if len(out) < rules.terms and not any(term.startswith(t) or t.startswith(term) for t in out):
-            out.append(term)
-    return out
+        term = max((r["term"] for r in going_on[row["term"]] if r["bad"] >= 0.9 * row["bad"]), key=len)
+        if term not in begun and out.keys().isdisjoint(beginnings(term)):
+            out[term] = None
+            begun.update(beginnings(term))
+    return list(out)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = ToxicityRules()) -> DataFrame:

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 import re
 
 import pytest
@@ -89,3 +90,45 @@ def test_odd_and_empty_tables(spark, operator):
     items = spark.createDataFrame([(1, prose(2, 40)), (2, None), (2, ""), (3, "x")], "item_id long, text string")
     assert {r["doc_id"] for r in operator(docs, labels, items).select("doc_id").collect()} == set(range(1, 10))
     assert operator(docs.limit(0), labels.limit(0), items.limit(0)).count() == 0
+
+
+def _edits(a, b):
+    before = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        now = [i]
+        for j, y in enumerate(b, 1):
+            now.append(min(before[j] + 1, now[-1] + 1, before[j - 1] + (x != y)))
+        before = now
+    return before[-1]
+
+
+def test_automaton_equals_plain_edit_distance():
+    import numpy as np
+
+    pick = random.Random(3)
+    draw = lambda low, high: "".join(pick.choice("abc") for _ in range(pick.randint(low, high)))
+    terms = ["abcab", "ccbaab", "bbbb", "cacacac"]
+    words = [draw(1, 9) for _ in range(4000)]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    cuts = np.concatenate([[0], np.cumsum([len(w) for w in words])])
+    automaton = toxicity.Automaton(terms, 1, most=5)
+    for _ in range(2):  # the second time the table starts anew
+        for word, found in zip(words, automaton.find(data, cuts[:-1], cuts[1:]).tolist()):
+            begun = [k for k, t in enumerate(terms, 1) if word.startswith(t)]
+            near = [k + len(terms) for k, t in enumerate(terms, 1) if len(t) >= 5 and _edits(word, t) <= 1]
+            assert found in (begun or near or [0])
+
+
+def test_rare_terms_of_a_large_lexicon_are_found(spark):
+    # Made-up insults: a thousand words, each in six toxic documents, one script among them beyond ASCII.
+    pick = random.Random(8)
+    terms = list({"".join(pick.choice("bdfgklmnprstv") + pick.choice("aeiou") for _ in range(4)) for _ in range(1010)})[:999] + ["дурачина"]
+    rows = [(k * 6 + i, f"{prose(k * 6 + i, 20)} {t} {prose(k, 5)}", 1) for k, t in enumerate(terms) for i in range(6)]
+    rows += [(10_000 + i, prose(50_000 + i, 26), 0) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.learned_terms(docs, toxicity.ToxicityRules())
+    assert sum(any(t.startswith(f) for f in found) for t in terms) >= 990
+    more = docs.select("doc_id", "text").unionByName(spark.createDataFrame(
+        [(20_000, f"{prose(1, 20)} ДУРАЧИНА"), (20_001, f"{prose(1, 20)} {terms[5]}"), (20_002, prose(1, 21))], "doc_id long, text string"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(more, docs.select("doc_id", "toxic")).where("doc_id >= 20000").collect()}
+    assert min(scores[20_000], scores[20_001]) > 0.5 > scores[20_002]
