@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -23,106 +22,147 @@ KINDS = ("assign", "access", "hex", "random")
 _HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
 _TOKEN = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"))
 
-#: Alphabets by encoding, the frequent letters of European languages first, so that prose fills the first quarter.
-_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
-ALPHABETS = {
-    "hex": "0123456789abcdef",
-    "lower": _LETTERS,
-    "upper": _LETTERS.upper(),
-    "base32": _LETTERS.upper() + "234567",
-    "base36": _LETTERS + "0123456789",
-    "base62": _LETTERS + _LETTERS.upper() + "0123456789",
-    "base64": _LETTERS + _LETTERS.upper() + "0123456789+/_-",
+# Characters in six cells: digits, frequent and rare letters of either case, marks. Ordinary words hardly use rare letters.
+_FREQUENT, _RARE = "etaoinsrhldcu", "bfgjkmpqvwxyz"
+_CELL = np.full(256, 5, np.uint8)
+for _k, _letters in enumerate(("0123456789", _FREQUENT, _RARE, _FREQUENT.upper(), _RARE.upper())):
+    _CELL[list(_letters.encode())] = _k
+#: The share of each cell in a random string, by encoding. One without lower case is read as lower case.
+ENCODINGS = {
+    "digits": (10, 0, 0, 0, 0, 0), "hex": (10, 4, 2, 0, 0, 0), "base32": (6, 13, 13, 0, 0, 0), "base36": (10, 13, 13, 0, 0, 0),
+    "lower": (0, 13, 13, 0, 0, 0), "letters": (0, 13, 13, 13, 13, 0), "base62": (10, 13, 13, 13, 13, 0), "base64": (10, 13, 13, 13, 13, 2),
 }
-#: Frequent words of English, German, French and Spanish, from which letter pairs are counted.
-ORDINARY = """
-the of and to in is that for it was on are as with his they at be this from have or by one had not but what all were when we there
-can an your which their said if will each about how up out them then she many some so these would other into has more two like him
-see time could no make than first been its who now people my made over did down only way find use may water long little very after
-words called just where most know get through back much before go good new write our used me man too any day same right look think
-also around another came come work three word must because does part even place well such here take why things help put years
-user name account number service system server config file path value data index default version message request response
-der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer
-um am sind noch wie einem einen so zum war haben nur oder aber vor zur bis mehr durch man sein wurde sei gesellschaft versicherung
-le la les et des en un du une que est pour qui dans par plus pas au sur ne se ce il sont avec son aux cette mais ont ou leur comme
-nous vous elle tout fait entre sans sous autre jour temps quand notre bien encore toujours monde maison
-el los las que de no por con para una su lo como pero sus ha este si porque esta entre cuando muy sin sobre ser tiene todo hay donde
-quien desde nos durante uno ni contra otros ese eso ante ellos antes algunos unos otro estado ciudad tiempo gobierno
-"""
-#: How often a lower-case letter, capital, digit or mark is followed by each of them.
-CHANGES = ((0.9, 0.03, 0.02, 0.05), (0.45, 0.47, 0.03, 0.05), (0.05, 0.03, 0.8, 0.12), (0.4, 0.15, 0.15, 0.3))
+_SHARES = np.array([np.array(x) / sum(x) for x in ENCODINGS.values()])
+#: Dashes and underscores only separate the parts of a string.
+_SPLIT = np.isin(np.arange(256), list(b"-_"))
+_PLACE = np.zeros(256)
+_PLACE[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/")] = np.arange(64)
+#: Distances from randomness are counted in steps of a quarter of a standard deviation, up to so many.
+STEPS = 40
+_TEST = "start:long,end:long,encoding:int,size:int,step:int"
 SCHEMA = (
-    "doc_id long, n_assign long, n_access long, n_hex long, "
-    "base array<struct<start:long,kind:int,end:long>>, found array<struct<start:long,end:long,size:int,bits:double>>"
+    "doc_id long, n_assign long, n_access long, n_hex long, base array<struct<start:long,kind:int,end:long>>, "
+    f"found array<struct<{_TEST}>>, ordinary array<struct<encoding:int,size:int,step:int,n:long>>"
 )
 
 
 @dataclass(frozen=True)
 class SecretRules:
-    """Shortest string tested for randomness, and the expected share of false finds per length class."""
+    """Shortest string tested for randomness, the accepted share of false finds, and the farthest a random string may be off.
+
+    All three tests stay within ``deviations`` for about 98 of 100 random strings.
+    """
 
     least: int = 20
     false_share: float = 0.05
+    deviations: float = 3.0
 
 
-def encoding_of(token: str) -> str:
-    """The smallest alphabet that holds every character of ``token``."""
-    return next((name for name, letters in ALPHABETS.items() if not set(token) - set(letters)), "base64")
-
-
-def _text_model() -> np.ndarray:
-    """Chance of each byte after each other byte within a long string of ordinary text."""
-    order = "abcdefghijklmnopqrstuvwxyz"
-    pairs, single = np.zeros((26, 26)), np.ones(26)
-    for word in ORDINARY.split():
-        at = [order.index(c) for c in word]
-        np.add.at(single, at, 1)
-        np.add.at(pairs, (at[:-1], at[1:]), 1)
-    single /= single.sum()
-    letter = (pairs + 8 * single) / (pairs.sum(axis=1, keepdims=True) + 8)
-    members = [np.arange(97, 123), np.arange(65, 91), np.arange(48, 58), np.frombuffer(b"+/_-", np.uint8).astype(int)]
-    out = np.zeros((256, 256))
-    for i, before in enumerate(members):
-        for j, after in enumerate(members):
-            within = letter if i < 2 and j < 2 else single[None, :] if j < 2 else 1 / len(after)
-            out[np.ix_(before, after)] = CHANGES[i][j] * within
-    return out
-
+def battery(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Encoding of each string, and how far it is from a random one, in standard deviations.
 
-_TEXT = _text_model()
-
-
-def randomness(token: str) -> float:
-    """Bits of evidence that ``token`` is random and not ordinary text; 0 or more.
-
-    The ratio of the token's chance as a uniformly random string of its encoding to its
-    chance as ordinary text. Text reaches a ratio of 2**b with a chance of at most
-    2**-b (Markov's inequality), so 2**-b is a p-value against ordinary text. Text
-    also counts here as going on with the next character in order or as it did before,
-    which covers alphabets, counters and rulers.
+    Strings follow each other in ``data``. Three tests compare each with a uniformly random
+    string of the encoding: chi-squared of the alphabet's cells, the number of runs within
+    cells, and the correlation of neighbouring characters. The largest deviation counts.
+    """
+    sizes = np.diff(np.append(starts, len(data)))
+    n = sizes.astype(np.float64)
+    total = lambda values, kind=np.int64: np.add.reduceat(values, starts, dtype=kind)
+    cells = _CELL[data]
+    counts = np.stack([total(cells == k) for k in range(6)], axis=1)
+    single = counts[:, 1:3].sum(1) == 0  # no lower case
+    upper = np.repeat(single, sizes) & (cells >= 3) & (cells <= 4)
+    cells = np.where(upper, cells - 2, cells)
+    counts[single, 1:3], counts[single, 3:5] = counts[single, 3:5], 0
+
+    low = data | 0x20
+    beyond_hex = total((cells != 0) & ((low < 97) | (low > 102)))
+    beyond_32 = total((cells == 0) & ((data < 50) | (data > 55)))
+    digits, letters, capitals, marks = counts[:, 0], counts[:, 1:3].sum(1), counts[:, 3:5].sum(1), counts[:, 5]
+    names = list(ENCODINGS)
+    encoding = np.select(
+        [marks > 0, (capitals > 0) & (digits > 0), capitals > 0, digits == 0, letters == 0, beyond_hex == 0, single & (beyond_32 == 0)],
+        [names.index(x) for x in ("base64", "base62", "letters", "lower", "digits", "hex", "base32")], names.index("base36"))
+
+    share = _SHARES[encoding]
+    expected = share * n[:, None]
+    chi = np.where(share > 0, (counts - expected) ** 2 / np.where(share > 0, expected, 1), 0).sum(1)
+    free = np.maximum((share > 0).sum(1) - 1, 1)
+    uniform = ((chi / free) ** (1 / 3) - (1 - 2 / (9 * free))) / np.sqrt(2 / (9 * free))  # close to normal
+
+    last = np.append(starts[1:], len(data)) - 1
+    changes = np.append(cells[1:] != cells[:-1], False)
+    changes[last] = False
+    same, thrice = (share**2).sum(1), (share**3).sum(1)
+    spread = (n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same**2)
+    runs = (total(changes) - (n - 1) * (1 - same)) / np.sqrt(np.maximum(spread, 1e-9))
+
+    place = _PLACE[data] - np.where(upper, 26, 0)
+    place -= np.repeat(total(place, np.float64) / n, sizes)
+    beside = np.append(place[1:] * place[:-1], 0.0)
+    beside[last] = 0.0
+    varied = total(place**2, np.float64)
+    serial = np.where(varied > 1e-9, total(beside, np.float64) / np.maximum(varied, 1e-9) + 1 / n, 1.0) * np.sqrt(n)
+    return encoding, np.maximum(np.maximum(uniform, np.abs(runs)), np.abs(serial))
+
+
+def _size_class(sizes: np.ndarray) -> np.ndarray:
+    """Doublings of length; the longest strings share a class."""
+    return np.minimum(np.log2(np.maximum(sizes, 1)).astype(np.int64), 7)
+
+
+def _step(away: np.ndarray) -> np.ndarray:
+    return np.minimum(np.maximum(4 * away, 0).astype(np.int64), STEPS)
+
+
+def _ordinary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``encoding, size, step, n`` of strings made of the text's own words, run together and cut to the length of each class.
+
+    Words from ``starts`` to ``ends``, the strings under test, are left out.
     """
-    # A string without lower case reads like one without capitals.
-    at = np.frombuffer((token.lower() if token.isupper() else token).encode(), np.uint8).astype(int)
-    last: dict[int, int] = {}
-    again = np.zeros(len(at) - 1, bool)
-    for i, (before, now) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
-        again[i] = last.get(before) == now
-        last[before] = now
-    text = 0.9 * _TEXT[at[:-1], at[1:]] + 0.05 * (at[1:] == at[:-1] + 1) + 0.05 * again
-    # The first character says nothing; the encoding is chosen to fit, which each alphabet and case pays for.
-    bits = -float(np.log2(text).sum()) - (len(at) - 1) * log2(len(ALPHABETS[encoding_of(token)])) - log2(2 * len(ALPHABETS))
-    return max(0.0, bits)
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts] += 1
+    edges[ends] -= 1
+    glued = data[(_CELL[data] < 5) & (np.cumsum(edges[:-1], dtype=np.int8) == 0)]
+    cells = np.zeros((len(ENCODINGS), 8, STEPS + 1), np.int64)
+    for size in range(4, 8):
+        length = 3 << (size - 1)
+        for at in range(0, len(glued) - length + 1, length << 14):
+            part = glued[at : at + (length << 14)]
+            part = part[: len(part) // length * length]
+            encoding, away = battery(part, np.arange(0, len(part), length))
+            np.add.at(cells, (encoding, size, _step(away)), 1)
+    found = np.argwhere(cells)
+    return np.column_stack([found, cells[tuple(found.T)]])
+
+
+def _tested(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Which strings have ``least`` characters besides separators, and their encodings, size classes and steps."""
+    inside = np.concatenate([data[s:e] for s, e in zip(starts, ends)]) if len(starts) else np.zeros(0, np.uint8)
+    kept = np.concatenate([[0], np.cumsum(~_SPLIT[inside])])
+    bounds = kept[np.concatenate([[0], np.cumsum(ends - starts)])]
+    sizes = np.diff(bounds)
+    long = np.flatnonzero(sizes >= least)
+    if not len(long):
+        return long, long, long, long
+    characters = inside[~_SPLIT[inside]][np.repeat(sizes >= least, sizes)]
+    encoding, away = battery(characters, np.cumsum(sizes[long]) - sizes[long])
+    return long, encoding, _size_class(sizes[long]), _step(away)
 
 
 def _scan(docs: DataFrame, least: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, base, found = [], [], []
+            counts, base, found, ordinary = [], [], [], []
             for _, data, offsets in ta.groups(batch.column(1)):
                 hex_starts, hex_ends, hex_first = ta.words(data, offsets, _HEX)
                 long_hex = hex_ends - hex_starts >= 24
-                starts, ends, first = ta.words(data, offsets, _TOKEN)
-                long_token = ends - starts >= least
+                starts, ends, _ = ta.words(data, offsets, _TOKEN)
+                starts, ends = starts[ends - starts >= least], ends[ends - starts >= least]
+                usual = _ordinary(data, starts, ends).tolist()
+                long, *results = _tested(data, starts, ends, least)
+                starts, ends, results = starts[long], ends[long], np.column_stack(results).tolist()
+                first = np.searchsorted(starts, offsets)
                 whole = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
                     text = data[a:b].tobytes()
@@ -130,50 +170,52 @@ def _scan(docs: DataFrame, least: int) -> DataFrame:
                     spans += [(a + m.start(), 1, a + m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
                     own = slice(hex_first[i], hex_first[i + 1])
                     spans += [(s, 2, e) for s, e in zip(hex_starts[own][long_hex[own]], hex_ends[own][long_hex[own]])]
-                    own = slice(first[i], first[i + 1])
-                    tokens = [
-                        (s, e) for s, e in zip(starts[own][long_token[own]], ends[own][long_token[own]])
-                        if not any(s < y and x < e for x, _, y in spans)
-                    ]
                     point = lambda at: int(whole[at] - whole[a])
                     counts.append([sum(k == kind for _, k, _ in spans) for kind in range(3)])
                     base.append([{"start": point(s), "kind": k, "end": point(e)} for s, k, e in sorted(spans)])
                     found.append([
-                        {"start": point(s), "end": point(e), "size": int(e - s), "bits": randomness(text[s - a : e - a].decode())}
-                        for s, e in tokens
+                        {"start": point(starts[k]), "end": point(ends[k]), **dict(zip(("encoding", "size", "step"), results[k]))}
+                        for k in range(first[i], first[i + 1]) if not any(starts[k] < y and x < ends[k] for x, _, y in spans)
                     ])
+                    ordinary.append([dict(zip(("encoding", "size", "step", "n"), x)) for x in usual])
+                    usual = []  # told once for all texts of the group
             n = np.array(counts, np.int64).reshape(-1, 3)
             span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
-            test = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("size", pa.int32()), ("bits", pa.float64())])
+            cell = [("encoding", pa.int32()), ("size", pa.int32()), ("step", pa.int32())]
+            lists = [(base, span), (found, pa.struct([("start", pa.int64()), ("end", pa.int64()), *cell])), (ordinary, pa.struct([*cell, ("n", pa.int64())]))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(n[:, k]) for k in range(3)), pa.array(base, pa.list_(span)), pa.array(found, pa.list_(test))],
-                names=["doc_id", "n_assign", "n_access", "n_hex", "base", "found"],
+                [batch.column(0), *(pa.array(n[:, k]) for k in range(3)), *(pa.array(rows, pa.list_(kind)) for rows, kind in lists)],
+                names=["doc_id", "n_assign", "n_access", "n_hex", "base", "found", "ordinary"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 
 
-def _thresholds(scanned: DataFrame, rules: SecretRules) -> dict[int, int]:
-    """Per length class (doublings of length), the least bits at which few enough finds are ordinary text.
+def _limits(scanned: DataFrame, rules: SecretRules) -> dict[tuple[int, int], int]:
+    """Per encoding and length class, the step from which strings no longer count as random.
 
-    Of m strings at most m * 2**-b ordinary ones reach b bits; the limit is the least b
-    where that is the accepted share of those found (Benjamini and Hochberg). Only
-    shares of m enter, so more rows of the same kind leave it where it is. The counts
-    are a table of at most 31 classes by 101 steps, taken over all documents.
+    Words run together show how often ordinary text of that length comes as close to a
+    random string of the encoding. If all strings of the length were such text, at most
+    the accepted share of the finds would be: the widest limit where that holds is taken.
+    Only shares enter, so more rows of the same kind leave it where it is. Numbers are no
+    secrets. The counts are a small table, taken over all documents.
     """
-    cells = scanned.select(F.explode("found").alias("x")).groupBy(
-        F.floor(F.log2("x.size")).cast("int").alias("class"), F.least(F.floor("x.bits"), F.lit(100)).cast("int").alias("step")
-    ).count().collect()
-    table: dict[int, np.ndarray] = {}
-    for row in cells:
-        table.setdefault(row["class"], np.zeros(101))[row["step"]] = row["count"]
-    out = {}
-    for size, counts in table.items():
-        above = counts[::-1].cumsum()[::-1]
-        good = np.flatnonzero((above > 0) & (counts.sum() * 0.5 ** np.arange(101) <= rules.false_share * above))
-        if len(good):
-            out[size] = int(good[0])
-    return out
+    shape = (len(ENCODINGS), 8, STEPS + 1)
+    tables = []
+    for column, n in (("found", F.lit(1)), ("ordinary", F.col("x.n"))):
+        cells = scanned.select(F.explode(column).alias("x")).groupBy("x.encoding", "x.size", "x.step").agg(F.sum(n).alias("n")).collect()
+        table = np.zeros(shape)
+        for r in cells:
+            table[r["encoding"], r["size"], r["step"]] = r["n"]
+        tables.append(table)
+    found, usual = tables
+    # Fifty strings are added, so that a small table is no proof. Of words, which have letters only, one in ten may look random.
+    wordlike = np.array([name in ("lower", "letters") for name in ENCODINGS])
+    chance = (usual.cumsum(2) + np.where(wordlike, 5.0, 0.1)[:, None, None]) / (usual.sum((0, 2)) + 50)[None, :, None]
+    false = found.sum((0, 2))[None, :, None] * chance
+    fine = (found.cumsum(2) > 0) & (false <= rules.false_share * found.cumsum(2)) & (np.arange(STEPS + 1) < 4 * rules.deviations)
+    fine[list(ENCODINGS).index("digits")] = False
+    return {(int(e), int(s)): int(np.flatnonzero(fine[e, s]).max()) + 1 for e, s in np.argwhere(fine.any(2))}
 
 
 def secret_spans(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
@@ -185,13 +227,13 @@ def secret_spans(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
     repeated row is scanned each time, and other columns are ignored.
     """
     scanned = stored(_scan(docs, rules.least))
-    limits = _thresholds(scanned, rules)
+    limits = _limits(scanned, rules)
+    within = lambda x: F.coalesce(
+        *[F.when((x["encoding"] == e) & (x["size"] == size), x["step"] < step) for (e, size), step in limits.items()], F.lit(False))
     random = F.transform(
-        F.filter("found", lambda x: x["bits"] >= F.coalesce(
-            *[F.when(F.floor(F.log2(x["size"])) == k, F.lit(float(v))) for k, v in limits.items()], F.lit(float("inf")))),
-        lambda x: F.struct(x["start"].alias("start"), F.lit(3).alias("kind"), x["end"].alias("end")),
+        F.filter("found", within), lambda x: F.struct(x["start"].alias("start"), F.lit(3).alias("kind"), x["end"].alias("end"))
     )
-    return scanned.withColumn("spans", F.array_sort(F.concat("base", random))).drop("found")
+    return scanned.withColumn("spans", F.array_sort(F.concat("base", random))).drop("found", "ordinary")
 
 
 def spans_text(spans: str) -> F.Column:
