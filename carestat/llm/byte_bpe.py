@@ -158,6 +158,7 @@ class Vocabulary(dict):
         self.lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
         self.lengths[[self.ranks[t] for t in tokens]] = [len(t) for t in tokens]
         self.begins = np.cumsum(self.lengths) - self.lengths
+        self.decimals = [str(i) for i in range(len(self.lengths))]
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         ids = self.merged(piece.encode())
@@ -289,10 +290,11 @@ def digests(tokens: DataFrame, path: str | None = None) -> DataFrame:
     path = path or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary(path)
         for batch in batches:
             rows = [
-                (len(ids), hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(), hashlib.sha256(data).hexdigest())
-                for ids, data in _decoded_rows(batch, vocabulary(path))
+                (len(ids), hashlib.sha256(" ".join([words.decimals[i] for i in ids.tolist()]).encode()).hexdigest(), hashlib.sha256(data).hexdigest())
+                for ids, data in _decoded_rows(batch, words)
             ]
             counts, encodings, decodings = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
