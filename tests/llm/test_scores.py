@@ -1,7 +1,9 @@
 import datetime as dt
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -55,12 +57,44 @@ def test_quality_counts(spark):
         assert got[i]["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
-def test_probabilities_sum_to_one():
-    import numpy as np
-
-    codes = np.unique(np.random.default_rng(1).integers(0, perplexity.CODES, 3000))
-    p = 2.0 ** perplexity.log_probabilities(codes, np.random.default_rng(2).integers(1, 9, len(codes))).astype(float)
-    assert np.allclose(p.reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
+def test_pair_model_equals_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "RARE_PAIR", 60)  # so that most pairs are looked up in the parts of the model
+    texts = [(i, "en" if i % 3 else None, prose(i, 30 + i) + ", and so on... Ünder 42") for i in range(80)] + [(90, "en", None), (91, "xx", "one")]
+    pairs, by_text = Counter(), {}
+    for i, lang, text in texts:
+        tokens = [(lang, t) for t in re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|[!-/:-@\[-`{-~]+", text or "")]
+        by_text[i] = list(zip(tokens, tokens[1:]))
+        pairs.update(by_text[i])
+    n1, n2, n3, n4 = (sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    discount = [0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    follows, taken, before, kinds = Counter(), Counter(), Counter(), Counter()
+    for (a, b), n in pairs.items():
+        follows[a] += n
+        taken[a] += discount[min(n, 3)]
+        before[b] += 1
+        kinds[a[0]] += 1
+    share = lambda a, b: (max(0, pairs[a, b] - discount[min(pairs[a, b], 3)]) + taken[a] * before[b] / kinds[a[0]]) / follows[a]
+    first = next(iter(pairs))[0]
+    assert sum(share(first, b) for b in before if b[0] == first[0]) == pytest.approx(1)
+    found = {r["doc_id"]: r["bits"] for r in perplexity.text_perplexity(
+        spark.createDataFrame(texts, "doc_id long, lang string, text string").repartition(3)).collect()}
+    assert found == pytest.approx({i: -sum(math.log2(share(a, b)) for a, b in p) for i, p in by_text.items()}, rel=1e-5)
+
+
+def test_shuffled_words_are_rejected_and_good_texts_kept(spark):
+    def shuffled(frames):
+        for rows in frames:
+            mixed = rows["doc_id"] % 20 == 3
+            rows.loc[mixed, "text"] = [" ".join(random.Random(i).sample(t.split(), len(t.split()))) for i, t in enumerate(rows.loc[mixed, "text"])]
+            yield rows
+
+    docs = jobs.table(spark, LARGER, "documents").select("doc_id", "lang", "text").mapInPandas(shuffled, "doc_id long, lang string, text string")
+    found = perplexity.quality_verdicts(docs).where("not base_failed").join(jobs.table(spark, LARGER, "labels"), "doc_id", "left")
+    share = lambda rows: found.where(rows).agg(F.avg(F.col("kept").cast("int"))).first()[0]
+    assert share("doc_id % 20 = 3") < 0.1
+    assert share("doc_id % 20 != 3 and quality = 1") > 0.95
+    assert share("doc_id % 20 != 3 and quality = 0") < 0.4
 
 
 def test_captures_follow_the_lists_of_their_time(spark):
