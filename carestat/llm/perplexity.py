@@ -30,9 +30,9 @@ WORDS, LANGS = 1 << WORD_BITS, 1 << LANG_BITS
 #: A token is a frequent word's slot, or beyond those the slot of a rare word's shape.
 TOKEN_BITS = WORD_BITS + 1
 #: A word is rare below this share of its language's tokens, a pair below this share of all pairs.
-RARE_WORD, RARE_PAIR = 50_000, 1 << 18
+RARE_WORD, RARE_PAIR = 50_000, 1 << 20
 #: Tokens for each part of the model, and for each block of texts that is scored together.
-PART, BLOCK = 1 << 23, 1 << 21
+PART, BLOCK = 1 << 22, 1 << 21
 _SLICE = 1 << 14
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -134,18 +134,23 @@ def _part(pairs: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers as compressed steps, short where they ascend or are small."""
-    if not len(values):
-        return b""
-    steps = np.diff(values.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8)
-    return pa.compress(steps.T.tobytes(), "zstd", asbytes=True)
+    """Whole numbers, compressed byte by byte, so that small ones are short."""
+    return pa.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True) if len(values) else b""
 
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
     if not n:
         return np.zeros(0, np.int64)
     planes = np.frombuffer(pa.decompress(packed, n * 8, "zstd", asbytes=True), np.uint8).reshape(8, n)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).reshape(-1))
+    return np.ascontiguousarray(planes.T).view(np.int64).reshape(-1)
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=0))
+
+
+def _unpack_sorted(packed: bytes, n: int) -> np.ndarray:
+    return np.cumsum(_unpack(packed, n))
 
 
 def _added(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +168,7 @@ def _model_rows(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Recor
     lang, part, pairs, counts = zip(*rows) if rows else ((), (), (), ())
     return pa.RecordBatch.from_arrays([
         pa.array(lang, pa.int32()), pa.array(part, pa.int32()), pa.array([len(p) for p in pairs], pa.int32()),
-        pa.array([_pack(p) for p in pairs], pa.binary()), pa.array([_pack(c) for c in counts], pa.binary()),
+        pa.array([_pack_sorted(p) for p in pairs], pa.binary()), pa.array([_pack(c) for c in counts], pa.binary()),
     ], names=["lang", "part", "size", "pairs", "counts"])
 
 
@@ -197,7 +202,8 @@ def pair_counts(docs: DataFrame, counts: np.ndarray, parts: int) -> DataFrame:
 
     def merge(rows: pa.Table) -> pa.Table:
         rows = rows.to_pylist()
-        pairs, n = (np.concatenate([_unpack(r[k], r["size"]) for r in rows]) for k in ("pairs", "counts"))
+        pairs = np.concatenate([_unpack_sorted(r["pairs"], r["size"]) for r in rows])
+        n = np.concatenate([_unpack(r["counts"], r["size"]) for r in rows])
         return pa.Table.from_batches([_model_rows([(rows[0]["lang"], rows[0]["part"], *_added(pairs, n))])])
 
     return stored(docs.mapInArrow(count, _MODEL).groupBy("lang", "part").applyInArrow(merge, _MODEL))
@@ -220,7 +226,7 @@ class KneserNey:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (r for b in batches for r in b.to_pylist()):
-                pairs, n = _unpack(row["pairs"], row["size"]), _unpack(row["counts"], row["size"])
+                pairs, n = _unpack_sorted(row["pairs"], row["size"]), _unpack(row["counts"], row["size"])
                 ids, first, second = (lambda u, i: (u, i[: len(pairs)], i[len(pairs) :]))(
                     *np.unique(np.concatenate([pairs >> TOKEN_BITS, pairs & ((1 << TOKEN_BITS) - 1)]), return_inverse=True))
                 sums = [np.bincount(first, n, len(ids))]
@@ -294,7 +300,7 @@ def _scored_model(rows: list[dict], fit: KneserNey) -> tuple[np.ndarray, np.ndar
     """Pairs, counts and bits of some rows of the model, by ascending pair."""
     found = []
     for r in rows:
-        pairs, n = _unpack(r["pairs"], r["size"]), _unpack(r["counts"], r["size"])
+        pairs, n = _unpack_sorted(r["pairs"], r["size"]), _unpack(r["counts"], r["size"])
         found.append((pairs, n, fit.bits(r["lang"], pairs, n)))
     pairs, n, bits = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     order = np.argsort(pairs, kind="stable")
@@ -319,12 +325,12 @@ def _text_rows(docs: DataFrame, counts: np.ndarray, frequent: tuple[np.ndarray,
                     writer.write_batch(head)
             pairs, text = (np.concatenate([r[k] for r in rest]) for k in range(2))
             part = _part(pairs, parts)
-            order = np.lexsort((text, part))
+            order = np.lexsort((pairs, part))
             cells = [c for c in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(c)]
             return pa.RecordBatch.from_arrays([
                 pa.array([block] * (len(cells) + 1)), pa.array([-1, *(int(part[c[0]]) for c in cells)], pa.int32()),
                 pa.array([rows, *map(len, cells)], pa.int32()),
-                pa.array([sink.getvalue().to_pybytes(), *(_pack(pairs[c]) for c in cells)], pa.binary()),
+                pa.array([sink.getvalue().to_pybytes(), *(_pack_sorted(pairs[c]) for c in cells)], pa.binary()),
                 pa.array([b"", *(_pack(text[c]) for c in cells)], pa.binary()),
             ], names=["block", "part", "size", "pairs", "texts"])
 
@@ -356,7 +362,7 @@ def text_perplexity(docs: DataFrame) -> DataFrame:
     """
     counts = word_counts(docs)
     tokens = int(counts[WORDS:].sum())
-    parts = max(32, -(-tokens // PART))
+    parts = tokens // PART + 1
     model = pair_counts(docs, counts, parts)
     fit = docs.sparkSession.sparkContext.broadcast(KneserNey.fitted(model))
     least = tokens / RARE_PAIR  # fewer than RARE_PAIR pairs can occur more often than this
@@ -372,15 +378,15 @@ def text_perplexity(docs: DataFrame) -> DataFrame:
 
     def look_up(cells: pa.Table, model: pa.Table) -> pa.Table:
         known, _, known_bits = _scored_model(model.to_pylist(), fit.value)
-        blocks, sizes, sums = [], [], []
+        blocks, found, sums = [], [], []
         for cell in cells.to_pylist():
             n = cell["size"]
             text, inverse = np.unique(_unpack(cell["texts"], n), return_inverse=True)
-            bits = np.bincount(inverse, known_bits[np.searchsorted(known, _unpack(cell["pairs"], n))])
+            bits = np.bincount(inverse, known_bits[np.searchsorted(known, _unpack_sorted(cell["pairs"], n))])
             blocks.append(cell["block"])
-            sizes.append(_pack(text))
+            found.append(_pack_sorted(text))
             sums.append(bits.astype(np.float32).tobytes())
-        return pa.table([pa.array(blocks, pa.int64()), pa.array(sizes, pa.binary()), pa.array(sums, pa.binary())], names=["block", "texts", "bits"])
+        return pa.table([pa.array(blocks, pa.int64()), pa.array(found, pa.binary()), pa.array(sums, pa.binary())], names=["block", "texts", "bits"])
 
     found = texts.where("part >= 0").groupBy("part").cogroup(model.groupBy("part")).applyInArrow(
         look_up, "block long, texts binary, bits binary")
@@ -390,7 +396,7 @@ def text_perplexity(docs: DataFrame) -> DataFrame:
         bits = rows.column("bits").to_numpy().copy()
         for r in found.to_pylist():
             more = np.frombuffer(r["bits"], np.float32)
-            bits[_unpack(r["texts"], len(more))] += more
+            bits[_unpack_sorted(r["texts"], len(more))] += more
         return rows.set_column(rows.num_columns - 1, "bits", pa.array(bits))
 
     return texts.where("part < 0").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
