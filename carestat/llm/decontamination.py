@@ -23,11 +23,16 @@ _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """Words per template window, how many of them must be literal, and the share of an item's windows that convicts."""
+    """Words per template window, how many of them must be literal, and what convicts.
+
+    That is a share of an item's windows or, as a quotation from a long item may hold few
+    of them, a passage of so many words.
+    """
 
     window: int = 8
     literal: int = 4
     share: float = 0.3
+    passage: int = 40
 
 
 def _unit_hashes() -> np.ndarray:
@@ -116,8 +121,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, rules: Templat
     templates, whose windows are joined by hash. The matches of one item that lie at
     one offset count only if each value of the item's slots always meets the same
     value in the document, as when a question is asked again with other figures.
-    ``items`` lists those of which at least ``rules.share`` of all windows match, and
-    ``share`` is the highest. Items of fewer words than a window are one window;
+    ``items`` lists those of which at least ``rules.share`` of all windows match, or so
+    many at one offset as ``rules.passage`` words have; ``share`` is the highest. Items of fewer words than a window are one window;
     those with fewer literal words than ``rules.literal`` cannot be recognized. Null
     texts match nothing. ``doc_id`` identifies a document; other columns are ignored.
     """
@@ -137,8 +142,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, rules: Templat
         .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda x: x["filled"]))))
     )
     found = (
-        offsets.groupBy("doc_id", "item_id", "of").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"))
-        .withColumn("share", F.col("n") / F.col("of")).where(F.col("share") >= rules.share)
+        offsets.groupBy("doc_id", "item_id", "of").agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.max(F.size("places")).alias("longest"))
+        .withColumn("share", F.col("n") / F.col("of"))
+        .where((F.col("share") >= rules.share) | (F.col("longest") > rules.passage - rules.window))
         .groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"), F.max("share").alias("share"))
     )
     return docs.select("doc_id").join(found, "doc_id", "left").select(
