@@ -2,6 +2,7 @@
 
 import pytest
 
+from carestat.operators import enrollment as enrollment_operators
 from carestat.plans import enrollment as plan
 from tests.compare import assert_same_rows
 
@@ -49,3 +50,15 @@ def test_approx_income_quantiles_rank_error(spark, data_dir, duck):
 
 def test_income_eligibility_by_month(spark, data_dir, duck):
     assert_same_rows(plan.income_eligibility_by_month(spark, data_dir), duck.execute(plan.INCOME_ELIGIBILITY_BY_MONTH_SQL))
+
+
+def test_site_census_lists_months_only_after_grouping_children(spark):
+    spells = spark.sql("""SELECT * FROM VALUES
+        ('a', 1L, 'Preschool', DATE'2020-01-01', DATE'2020-03-01', NULL), ('a', 1L, NULL, DATE'2020-01-15', NULL, NULL),
+        ('b', 1L, NULL, DATE'2020-02-01', DATE'2020-02-02', NULL), ('c', 1L, 'SchoolAge', DATE'2020-01-01', NULL, NULL)
+        AS t(childId, siteId, ageGroup, entry, exit, deletedDate)""")
+    children = spark.sql("SELECT * FROM VALUES ('a', NULL), ('b', NULL), ('c', DATE'2020-01-01') AS t(id, deletedDate)")
+    got = enrollment_operators.site_daily_census(spells, children, "2020-01-01", "2020-03-01")
+    assert sorted((r.month.month, *r[2:]) for r in got.collect()) == [(1, 1, 1, 0, 1, 0), (2, 2, 3, 0, 1, 0), (3, 1, 1, 0, 0, 0)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("collect_list(")
