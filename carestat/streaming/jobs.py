@@ -24,6 +24,8 @@ SNAPSHOT_STREAM = ("funding_id long, enrollment_id long, source_child_id string,
                    "reporting_period date, enrollment_entry date, enrollment_exit date")
 SNAPSHOT_STREAM_COLUMNS = [c.split()[0] for c in SNAPSHOT_STREAM.split(", ")]
 SITE_COUNTS = "site_id long, child_id string, spells long, open_spells long"
+#: Arrived files that one batch takes. Every batch costs a pass over the stored and static tables, so many small ones would repeat it.
+BATCH_BYTES = 1 << 30
 AREA_COLUMNS = ["child_id", "town_geo_id", "senate_geo_id", "house_geo_id", "block_group_geo_id"]
 
 
@@ -32,15 +34,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{require_checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int = 1,
+def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None,
                   table_file: bool = False) -> DataFrame:
     """Stream the Parquet files of ``table`` under the folder ``source``.
 
     With ``table_file`` the folder holds ``<table>.parquet``, a file or a folder of part
     files, next to other tables and only that is read; otherwise every file in the
-    folder is an arriving part.
+    folder is an arriving part. A batch takes ``files_per_batch`` files, or up to
+    ``BATCH_BYTES`` of those that have arrived.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[table]).option(*limit)
     return reader.parquet(f"{source}/{table}.parquet*" if table_file else source)
 
 
@@ -69,7 +73,7 @@ def site_counts_stream(enrollment_stream: DataFrame) -> DataFrame:
 
 
 def start_site_counts(spark: SparkSession, source: str, store_path: str, checkpoint: str,
-                      files_per_batch: int = 1, available_now: bool = True, table_file: bool = False):
+                      files_per_batch: int | None = None, available_now: bool = True, table_file: bool = False):
     """Start the per-site count stream; updated (site, child) rows are upserted into ``store_path``."""
     counts = site_counts_stream(read_arrivals(spark, source, "enrollment", files_per_batch, table_file))
     builder = counts.writeStream.outputMode("update").foreachBatch(

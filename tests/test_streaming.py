@@ -100,3 +100,11 @@ def test_geocode_assignment_ignores_repeated_batches(spark, tmp_path):
     got = jobs.geocode_assignment_result(spark, store)
     want = geography.geocode_people(spark, SF_TINY)
     assert_same_rows(got, want.toPandas())
+
+
+def test_files_that_have_arrived_share_a_batch(spark, tmp_path):
+    src = tmp_path / "arrivals"
+    src.mkdir()
+    assert len(_split_by_load_month(os.path.join(SF_TINY, "enrollment.parquet"), str(src))) > 5
+    jobs.start_site_counts(spark, str(src), str(tmp_path / "store"), str(tmp_path / "ckpt"))
+    assert {f for f in os.listdir(tmp_path / "ckpt" / "commits") if f.isdigit()} == {"0"}
