@@ -128,7 +128,7 @@ class KeyedTables(Tables):
 
 
 def start_snapshot_refresh(spark: SparkSession, data_dir: str, source: str, store_path: str, checkpoint: str,
-                           month: str, files_per_batch: int = 1, available_now: bool = True,
+                           month: str, files_per_batch: int | None = None, available_now: bool = True,
                            table_file: bool = False):
     """Stream enrollment rows against the static tables and upsert the month's snapshot rows by funding.
 
