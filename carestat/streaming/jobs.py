@@ -173,7 +173,7 @@ def streaming_snapshot_refresh(spark: SparkSession, data_dir: str, month: str =
 
 
 def start_geocode_assignment(spark: SparkSession, data_dir: str, source: str, store_path: str, checkpoint: str,
-                             files_per_batch: int = 1, available_now: bool = True, cell: float = spatial.DEFAULT_CELL,
+                             files_per_batch: int | None = None, available_now: bool = True, cell: float = spatial.DEFAULT_CELL,
                              table_file: bool = False):
     """Assign areas to each arriving batch of geocoder answers.
 
