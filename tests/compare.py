@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -92,3 +93,9 @@ def _close(a: Counter, b: Counter, tol: float) -> bool:
             return False
         cands.pop(hit)
     return True
+
+
+def grouping_keys(df) -> list[str]:
+    """The grouping keys of every aggregate in the plan of ``df``."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return re.findall(r"Aggregate \[([^\]]*)\]", plan)
