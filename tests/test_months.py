@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestat.functions import months
-from carestat.plans import enrollment
+from carestat.plans import enrollment, geography
 from tests.compare import grouping_keys
 
-JOBS = [enrollment.funding_source_transitions]
+JOBS = [enrollment.funding_source_transitions, geography.enrollment_by_town_age_month]
 
 
 def test_dates_come_back(spark):
