@@ -9,7 +9,9 @@ from carestat.functions import months
 from carestat.plans import enrollment, geography
 from tests.compare import grouping_keys
 
-JOBS = [enrollment.funding_source_transitions, geography.enrollment_by_town_age_month]
+JOBS = [
+    enrollment.funding_source_transitions, geography.enrollment_by_town_age_month, geography.children_per_district,
+]
 
 
 def test_dates_come_back(spark):
