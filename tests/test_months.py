@@ -11,6 +11,7 @@ from tests.compare import grouping_keys
 
 JOBS = [
     enrollment.funding_source_transitions, geography.enrollment_by_town_age_month, geography.children_per_district,
+    geography.children_per_town_month,
 ]
 
 
