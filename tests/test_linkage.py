@@ -1,5 +1,6 @@
 """Record linkage against a brute-force Python version on the small tables, plus hand-made cases."""
 
+import datetime as dt
 import os
 import random
 from collections import Counter
@@ -224,3 +225,43 @@ def test_similar_texts_of_every_length(spark):
 def test_no_records(spark):
     none = _crowded_records(spark).where("false")
     assert agreement.score_counts(none).count() == agreement.matching_pairs(none, 3).count() == agreement.links(none, 3).count() == 0
+
+
+def _named(spark, names):
+    """Records made up for the test: one a day, with these first names."""
+    rows = [(f"c{i:03}", f"2020-{i // 28 + 1:02}-{i % 28 + 1:02}", "", "", name, "", "") for i, name in enumerate(names)]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["child_id", "birthdate", "sasid", "unique_id", "first_name", "middle_name", "last_name"]))
+
+
+def test_a_name_on_many_dates_is_compared_once(spark, monkeypatch):
+    sizes, keep = [], agreement.stored
+    records = _named(spark, ["Johannes", "Margarete", "Friedrich"] * 20)
+    blocks = keep(agreement._neighbours(records))
+
+    def counted(df):
+        table = keep(df)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(agreement, "stored", counted)
+    assert agreement.shared_fields(records, blocks).count() == 0
+    assert max(sizes) == 3
+
+
+def test_shared_names_are_those_of_adjacent_dates(spark):
+    records = _named(spark, ["Johannes", "Johannes", "Margarete", "Johannis", "Friedrich", "Johannes"])
+    found = agreement.shared_fields(records, agreement._neighbours(records)).collect()
+    assert {r["child_id"]: r["shared"][0]["near"] for r in found} == {"c000": ["Johannes"], "c001": ["Johannes"]}
+    records = _named(spark, ["Johannes", "Johannis", "Johannes"])
+    found = agreement.shared_fields(records, agreement._neighbours(records)).collect()
+    assert {r["child_id"]: r["shared"][0]["near"] for r in found} == {"c000": ["Johannis"], "c001": ["Johannes"], "c002": ["Johannis"]}
+
+
+def test_only_the_earlier_spell_is_listed_under_all_its_years(spark):
+    day = lambda text: text and dt.date.fromisoformat(text)
+    spells = [(1, "2018-12-31", None), (2, "2019-01-01", "2021-01-01"), (3, "2021-01-01", None), (4, "2018-12-31", "2019-01-01"), (5, "2021-01-01", "2021-01-01")]
+    enrollment = spark.createDataFrame([(i, "c", 7, day(a), day(b), None) for i, a, b in spells],
+                                       "id long, childId string, siteId long, entry date, exit date, deletedDate timestamp")
+    pairs = lk.overlapping_spells(enrollment, spark.createDataFrame([("c", 1)], "child_id string, deduplicated_id long"))
+    assert {(r["enrollment_id_a"], r["enrollment_id_b"]) for r in pairs.collect()} == {(1, 2), (1, 3), (1, 4)}
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
