@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestat.functions import months
-from carestat.plans import enrollment, geography
+from carestat.plans import enrollment, geography, linkage
 from tests.compare import grouping_keys
 
 JOBS = [
     enrollment.funding_source_transitions, geography.enrollment_by_town_age_month, geography.children_per_district,
-    geography.children_per_town_month,
+    geography.children_per_town_month, linkage.unduplicated_monthly_children,
 ]
 
 
