@@ -265,3 +265,22 @@ def test_only_the_earlier_spell_is_listed_under_all_its_years(spark):
     pairs = lk.overlapping_spells(enrollment, spark.createDataFrame([("c", 1)], "child_id string, deduplicated_id long"))
     assert {(r["enrollment_id_a"], r["enrollment_id_b"]) for r in pairs.collect()} == {(1, 2), (1, 3), (1, 4)}
     assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+
+
+def test_only_spells_that_can_overlap_go_on(spark, monkeypatch):
+    day = lambda text: text and dt.date.fromisoformat(text)
+    spells = [(1, "a", "2019-01-01", "2020-01-01"), (2, "a", "2020-01-01", None), (3, "b", "2019-01-01", None), (4, "b", "2020-05-01", "2020-06-01"),
+              (5, "c", "2019-01-01", None), (6, "d", "2020-01-01", "2020-02-01"), (7, "e", "2019-01-01", None)]
+    enrollment = spark.createDataFrame([(i, child, 7, day(a), day(b), None) for i, child, a, b in spells],
+                                       "id long, childId string, siteId long, entry date, exit date, deletedDate timestamp")
+    mapping = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 3), ("e", 4)], "child_id string, deduplicated_id long")
+    kept, keep = [], lk.stored
+
+    def noted(df):
+        table = keep(df)
+        kept.extend(r["id"] for r in table.collect())
+        return table
+
+    monkeypatch.setattr(lk, "stored", noted)
+    pairs = {(r["enrollment_id_a"], r["enrollment_id_b"]) for r in lk.overlapping_spells(enrollment, mapping).collect()}
+    assert pairs == {(3, 4), (5, 6)} and sorted(kept) == [3, 4, 5, 6]
