@@ -284,3 +284,10 @@ def test_only_spells_that_can_overlap_go_on(spark, monkeypatch):
     monkeypatch.setattr(lk, "stored", noted)
     pairs = {(r["enrollment_id_a"], r["enrollment_id_b"]) for r in lk.overlapping_spells(enrollment, mapping).collect()}
     assert pairs == {(3, 4), (5, 6)} and sorted(kept) == [3, 4, 5, 6]
+
+
+def test_persons_from_links_between_numbers(spark):
+    records = spark.createDataFrame([("d", 1), ("c", 2), ("b", 3), ("a", 4)], "child_id string, record long")
+    links = spark.createDataFrame([(1, 4)], "child_id_a long, child_id_b long")
+    found = {r["child_id"]: (r["deduplicated_id"], r["is_duplicate"]) for r in lk.dedupe_mapping(records, links, "record").collect()}
+    assert found == {"a": (1, True), "b": (2, False), "c": (3, False), "d": (1, False)}
