@@ -291,3 +291,15 @@ def test_persons_from_links_between_numbers(spark):
     links = spark.createDataFrame([(1, 4)], "child_id_a long, child_id_b long")
     found = {r["child_id"]: (r["deduplicated_id"], r["is_duplicate"]) for r in lk.dedupe_mapping(records, links, "record").collect()}
     assert found == {"a": (1, True), "b": (2, False), "c": (3, False), "d": (1, False)}
+
+
+def test_scores_are_counted_under_short_numbers(spark, monkeypatch):
+    kinds, keep = set(), agreement.stored
+
+    def noted(df):
+        kinds.update(kind for name, kind in df.dtypes if name in ("child_id", "root"))
+        return keep(df)
+
+    monkeypatch.setattr(agreement, "stored", noted)
+    assert plan.score_distribution(spark, SF_TINY).count() > 0
+    assert kinds == {"bigint"}
