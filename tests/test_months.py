@@ -27,3 +27,10 @@ def test_dates_come_back(spark):
 def test_no_task_holds_a_row_per_child_and_month(spark, data_dir, job):
     keys = grouping_keys(job(spark, data_dir))
     assert keys and not [k for k in keys if "child" in k and ("reporting_period#" in k or "month_to#" in k)]
+
+
+@pytest.mark.parametrize("job", [geography.children_per_district, geography.children_per_town_month], ids=lambda job: job.__name__)
+def test_no_task_holds_all_children_or_families(spark, data_dir, job):
+    plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and ("source_child_id#" in line or "family_id#" in line or "familyId#" in line)]
+    assert joins and not [line for line in joins if "BroadcastHashJoin" in line]
