@@ -303,3 +303,15 @@ def test_scores_are_counted_under_short_numbers(spark, monkeypatch):
     monkeypatch.setattr(agreement, "stored", noted)
     assert plan.score_distribution(spark, SF_TINY).count() > 0
     assert kinds == {"bigint"}
+
+
+def test_candidate_pairs_are_stored_in_a_few_bytes_each(spark, tmp_path):
+    # Made-up records: 3,000 on three adjacent dates, with ids that do not compress.
+    records = spark.range(3000).select(
+        F.md5(F.col("id").cast("string")).alias("child_id"), F.concat(F.lit("2020-01-0"), F.col("id") % 3 + 1).alias("birthdate"))
+    pairs = lk.candidate_pairs(records)
+    pairs.write.parquet(str(tmp_path / "pairs"))
+    size = sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet"))
+    count = pairs.count()
+    assert count == 3 * 1000 * 999 // 2 + 2 * 1000 * 1000
+    assert size < count
