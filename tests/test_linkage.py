@@ -315,3 +315,23 @@ def test_candidate_pairs_are_stored_in_a_few_bytes_each(spark, tmp_path):
     count = pairs.count()
     assert count == 3 * 1000 * 999 // 2 + 2 * 1000 * 1000
     assert size < count
+
+
+def _stored_groups(monkeypatch):
+    """The column types of every table of value groups that is stored from now on."""
+    tables, keep = [], agreement.stored
+
+    def noted(df):
+        if "key" in df.columns:
+            tables.append(dict(df.dtypes))
+        return keep(df)
+
+    monkeypatch.setattr(agreement, "stored", noted)
+    return tables
+
+
+def test_links_are_found_without_sending_texts_for_each_set_of_fields(spark, monkeypatch):
+    tables = _stored_groups(monkeypatch)
+    assert agreement.links(_crowded_records(spark), 3).count() > 0
+    assert len(tables) == 2
+    assert not [kind for table in tables for name, kind in table.items() if name != "child_id" and name != "root" and "string" in kind]
