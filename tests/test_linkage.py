@@ -335,3 +335,9 @@ def test_links_are_found_without_sending_texts_for_each_set_of_fields(spark, mon
     assert agreement.links(_crowded_records(spark), 3).count() > 0
     assert len(tables) == 2
     assert not [kind for table in tables for name, kind in table.items() if name != "child_id" and name != "root" and "string" in kind]
+
+
+def test_scores_are_counted_without_sending_texts_for_each_set_of_fields(spark, monkeypatch):
+    tables = _stored_groups(monkeypatch)
+    assert agreement.score_counts(_crowded_records(spark)).count() > 0
+    assert len(tables) == 1 and not [kind for name, kind in tables[0].items() if name != "root" and "string" in kind]
